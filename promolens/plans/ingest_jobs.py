@@ -221,3 +221,20 @@ def validate_campaign_templates(spark: SparkSession, root: str) -> DataFrame:
              .select("campaign", F.lit("file_without_target").alias("check"), F.col("file_name").alias("detail")))
     return (settings_problems.drop("folder").unionByName(dup).unionByName(no_files).unionByName(stray)
             .distinct())
+
+
+def scan_excel_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Identifier rows of send lists delivered as ``.xlsx`` workbooks, with
+    their campaign and test cell."""
+    from promolens.sources.excel import scan_excel_lists as scan
+    wh = Warehouse(spark, root)
+    settings = tp.load_settings(wh.campaign_files)
+    rows = scan(wh.campaign_files)
+    folders = tp.folders_frame(spark, settings).select("folder", "campaign")
+    targets = tp.targets_frame(spark, settings).select(F.col("folder").alias("t_folder"), F.col("target_name").alias("t"))
+    named = rows.withColumn("folder", cf.folder_of(F.col("file_path"))).withColumn(
+        "file_name", cf.file_name_of(F.col("file_path"))).join(folders, "folder", "left")
+    matched = named.join(targets, (F.col("folder") == F.col("t_folder")) & F.col("file_name").startswith(F.col("t")), "left")
+    return (matched.groupBy("file_path", "line_no", "campaign", *spec.IDENTIFIERS)
+            .agg(F.max_by("t", F.length("t")).alias("target_name"))
+            .select("file_path", "line_no", "campaign", "target_name", *spec.IDENTIFIERS))

@@ -273,3 +273,44 @@ def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     """How late tracking rows arrive, per source and bucket."""
     wh = Warehouse(spark, root)
     return trk.late_arrival_profile(wh.web_track_events, wh.app_events)
+
+
+# -- approximate and graph reports ------------------------------------------------------
+
+def approx_app_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct app users per day (HLL sketch)."""
+    from promolens.operators import approx
+    return approx.daily_distinct_app_users(Warehouse(spark, root).app_events)
+
+
+def approx_gov_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate box value percentiles per schedule type."""
+    from promolens.operators import approx
+    return approx.gov_quantiles(Warehouse(spark, root).order_boxes)
+
+
+def approx_heavy_users(spark: SparkSession, root: str) -> DataFrame:
+    """Signed-in users with an outsized share of web events."""
+    from promolens.operators import approx
+    return approx.heavy_users(Warehouse(spark, root).web_track_events)
+
+
+def approx_campaign_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct audience per campaign and over all campaigns."""
+    from promolens.operators import approx
+    from promolens.plans.ingest import build_audience
+    wh = Warehouse(spark, root)
+    return approx.campaign_reach(build_audience(wh.campaign_files, wh.user_accounts))
+
+
+def referral_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Referrer, chain root and depth of every referred account."""
+    from promolens.operators import graph
+    wh = Warehouse(spark, root)
+    return graph.referral_chains(wh.referral_invites, wh.user_accounts)
+
+
+def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that are likely one person, grouped transitively."""
+    from promolens.operators import graph
+    return graph.identity_clusters(Warehouse(spark, root).user_accounts)
