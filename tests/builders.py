@@ -34,10 +34,16 @@ def template_lines(settings: list[str], matrix: list[list[str]]) -> list[str]:
     lines = [HEADER]
     for i, row in enumerate(matrix):
         head = settings if i == 0 else [""] * n_settings
-        lines.append(",".join(head + row))
+        lines.append(",".join(_quote(c) for c in head + row))
     return lines
 
 
+def _quote(cell: str) -> str:
+    if any(ch in cell for ch in ',"'):
+        return '"' + cell.replace('"', '""') + '"'
+    return cell
+
+
 def file_rows(path: str, lines: list, encoding: str = "utf-8"):
     return [(path, i + 1, bytearray(l if isinstance(l, bytes) else l.encode(encoding))) for i, l in enumerate(lines)]
 
