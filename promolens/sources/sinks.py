@@ -39,7 +39,8 @@ def read_appended(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     return df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in columns])
 
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "emptyValue": "", "nullValue": ""}
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "emptyValue": "", "nullValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv_dataset(df: DataFrame, path: str, partition_col: str | None = None) -> None:
