@@ -75,3 +75,30 @@ def ingest_campaigns(spark: SparkSession, campaign_files: DataFrame, user_accoun
         log.error("campaign %s has no usable identifier column; nothing ingested", r["campaign"])
     replace_partitions(audience, store)
     return read_partitioned(spark, store, AUDIENCE_COLUMNS)
+
+
+def refresh_audience(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Upsert a stored audience with a fresh resolution (same list rows,
+    newer accounts), merged by list row ``(file_path, line_no)``: a list row
+    whose stored rows all lack a user takes its fresh rows; every other
+    stored row stays as stored.  Running it again with no new accounts
+    changes nothing."""
+    key = ["file_path", "line_no"]
+    unresolved = (stored.groupBy(*key).agg(F.bool_and(F.col("user_id").isNull()).alias("open"))
+                  .where(F.col("open")).select(*key))
+    keep = stored.join(unresolved, key, "left_anti")
+    gained = fresh.join(unresolved, key, "left_semi")
+    return keep.select(*AUDIENCE_COLUMNS).unionByName(gained.select(*AUDIENCE_COLUMNS))
+
+
+def refresh_stored_audience(spark: SparkSession, store: str, campaign_files: DataFrame,
+                            user_accounts: DataFrame) -> DataFrame:
+    """Refresh the audience table at ``store`` against the current accounts
+    and write it back (the merged rows are staged first, since a table
+    cannot be overwritten while it is being read)."""
+    from promolens.session import materialize
+    stored = read_partitioned(spark, store, AUDIENCE_COLUMNS)
+    fresh = build_audience(campaign_files, user_accounts)
+    merged = materialize(refresh_audience(stored, fresh), "audience-refresh")
+    replace_partitions(merged, store)
+    return read_partitioned(spark, store, AUDIENCE_COLUMNS)

@@ -11,7 +11,7 @@ from promolens.plans import ingest, ingest_jobs, measure_jobs, report_jobs
 from promolens.session import scratch_path
 from promolens.sources.tables import Warehouse
 
-from conftest import rows_of
+from compare import rows_of
 
 
 @pytest.fixture(scope="module")

@@ -10,7 +10,7 @@ import pytest
 
 from promolens.plans import ingest_jobs, measure_jobs, ops_jobs, reference_sql, report_jobs
 
-from conftest import rows_of
+from compare import rows_of
 
 JOBS = {}
 for module in (measure_jobs, ops_jobs, ingest_jobs, report_jobs):
