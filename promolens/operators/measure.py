@@ -21,6 +21,7 @@ from promolens import spec
 from promolens.operators import features as feat
 from promolens.operators.periods import PeriodSet
 from promolens.operators.responders import parse_action
+from promolens.session import materialize
 from promolens.sources.templates import CampaignSettings
 
 SPINE_KEYS = ["campaign", "target_name", "user_id", "promo_period"]
@@ -169,7 +170,8 @@ def feature_tables(wh, periods: PeriodSet, members: DataFrame, plan: FeaturePlan
         tables.append(feat.active_at_end(wh.membership_changes, scope))
     four = None
     if plan.needs(spec.BOXES) or plan.needs(spec.FOUR_WEEKS):
-        sd = feat.schedule_deliveries(wh.order_boxes, scope)
+        # read by up to four consumers: written once instead of re-derived
+        sd = materialize(feat.schedule_deliveries(wh.order_boxes, scope), "schedule-deliveries")
         if plan.needs(spec.BOXES):
             tables.append(feat.boxes_ordered(wh.order_boxes, scope, plan.ns, plan.schedules, deliveries=sd))
         if plan.needs(spec.FOUR_WEEKS):
@@ -211,7 +213,7 @@ def user_features(spine: DataFrame, wh, periods: PeriodSet, plan: FeaturePlan) -
     """The spine with every planned feature left-joined on (campaign, user,
     period), the four-week features on (campaign, user); missing flags are
     false and missing numbers 0."""
-    members = spine.select("campaign", "user_id").distinct()
+    members = materialize(spine.select("campaign", "user_id").distinct(), "members")
     tables, four = feature_tables(wh, periods, members, plan)
     out = spine
     for t in tables:
