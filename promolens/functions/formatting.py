@@ -14,20 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def kpi_format(kpi: str) -> str:
-    if kpi == "date_range":
-        return "text"
-    if kpi in ("response_rate",) or kpi.endswith("_rate") or kpi.startswith("pct_"):
-        return "pct"
-    if kpi.startswith("avg_"):
-        return "avg"
-    if kpi == "gov":
-        return "money_grouped"
-    if kpi == "aov":
-        return "money"
-    return "count"
-
-
 def _dec(value: Column) -> Column:
     return value.cast("decimal(38,12)")
 

@@ -101,9 +101,9 @@ def subscriber_status_snapshot(spark: SparkSession, root: str, first: dt.date =
     days = month_ends(first, last)
     periods = PeriodSet(Period(None, d.isoformat(), i, days[0], d) for i, d in enumerate(days))
     act = feat.active_at_end(Warehouse(spark, root).membership_changes, feat.Scope(periods))
-    return (act.groupBy(F.col("end_date") if "end_date" in act.columns else F.col("promo_period").cast("date"))
-            .agg(F.count_if("active_at_end").alias("active"), F.count_if(~F.col("active_at_end")).alias("inactive"))
-            .toDF("snapshot_date", "active", "inactive"))
+    # each period is named after its snapshot day
+    return (act.groupBy(F.col("promo_period").cast("date").alias("snapshot_date"))
+            .agg(F.count_if("active_at_end").alias("active"), F.count_if(~F.col("active_at_end")).alias("inactive")))
 
 
 def _valid_unique_boxes(boxes: DataFrame) -> DataFrame:

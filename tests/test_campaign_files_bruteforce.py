@@ -152,3 +152,38 @@ def test_identifier_choice_and_counts(spark, case):
     assert got == choice
     counts = {r["campaign"]: r["list_rows"] for r in ingest_jobs.ingest_counts(spark, root).collect()}
     assert counts == {c: sum(1 for s in scan if s[2] == c) for c in choice}
+
+
+def test_resolution_by_chosen_identifier(spark, case, data_dir):
+    root, (templates, matrix, _, scan) = case
+    acc = pq.read_table(os.path.join(root, "user_accounts.parquet")).to_pydict()
+    index = defaultdict(list)
+    for uid, p, x, e in zip(acc["internal_user_id"], acc["internal_marketing_prospect_id"], acc["external_id"], acc["email"]):
+        if p is not None:
+            index[("prospect_id", str(p))].append(uid)
+        if x is not None:
+            index[("external_id", x)].append(uid)
+        if e is not None:
+            index[("email", e)].append(uid)
+    groups = {(c, t): g for c, _, t, g in matrix}
+    choice = {}
+    for camp, *_ in templates.values():
+        rows = [s for s in scan if s[2] == camp]
+        choice[camp] = next((k for i, k in enumerate(IDENTIFIERS) if any(s[4 + i] is not None for s in rows)), None)
+    want = []
+    for p, n, camp, target, *cells in scan:
+        kind = choice[camp]
+        if kind is None:
+            continue
+        cell = cells[IDENTIFIERS.index(kind)]
+        t = (cell or "").strip()
+        if kind == "user_id":
+            users = [int(t)] if t.isdigit() else [None]
+        elif kind == "prospect_id":
+            users = index.get((kind, str(int(t))), [None]) if t.isdigit() else [None]
+        else:
+            users = index.get((kind, cell), [None]) if cell is not None else [None]
+        want += [(camp, target, groups.get((camp, target)), p, n, cell, u) for u in users]
+    got = ingest_jobs.resolve_identity(spark, root).toPandas()
+    cols = ["campaign", "target_name", "test_group", "file_path", "line_no", "identifier", "user_id"]
+    assert rows_of(got) == rows_of(pd.DataFrame(want, columns=cols).astype(object))
