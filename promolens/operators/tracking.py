@@ -3,7 +3,7 @@ sessions, lateness and heavy users."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.operators.features import PLAN_EVENT, PLAN_FIELDS, json_int
@@ -59,17 +59,37 @@ def valid_plan_events(web: DataFrame) -> DataFrame:
                      & F.col("new_dinners").isNotNull() & F.col("new_servings").isNotNull())
 
 
-def sessions(web: DataFrame, gap: str = "30 minutes 1 microsecond") -> DataFrame:
+def sessions(web: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of signed-in users: a new session starts when an event comes
-    more than thirty minutes after the previous one.  Session windows are
-    half-open, so the gap is thirty minutes plus one microsecond: an event
-    exactly thirty minutes later stays in the session."""
+    more than ``gap_minutes`` after the previous one.
+
+    Two phases, so that no user's whole history meets in one task (one test
+    account holds a tenth of all events):
+
+    1. sessions within each (user, hour) bucket, by session windows
+       (half-open, so the gap is widened by one microsecond: an event exactly
+       ``gap_minutes`` later stays in the session);
+    2. the partial sessions (at most a few per user and hour) are merged
+       across bucket edges: ordered by start, a partial session continues the
+       previous one unless it starts more than the gap after its end.
+    """
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
     ev = first_received(web.where(F.col("user_id").isNotNull()).select(*WEB_COLUMNS))
-    return (ev.groupBy("user_id", F.session_window("client_timestamp", gap).alias("s"))
-            .agg(F.min("client_timestamp").alias("session_start"),
-                 F.max("client_timestamp").alias("session_end"),
-                 F.count(F.lit(1)).alias("events"),
-                 F.count_if(F.col("event") == PLAN_EVENT).cast("bigint").alias("plan_changes"))
+    partial = (ev.groupBy("user_id", F.date_trunc("hour", "client_timestamp").alias("hour"),
+                          F.session_window("client_timestamp", f"{gap_minutes} minutes 1 microsecond").alias("s"))
+               .agg(F.min("client_timestamp").alias("start"), F.max("client_timestamp").alias("end"),
+                    F.count(F.lit(1)).alias("events"),
+                    F.count_if(F.col("event") == PLAN_EVENT).alias("plan_changes"))
+               .drop("hour", "s"))
+    w = Window.partitionBy("user_id").orderBy("start", "end")
+    prev_end = F.lag("end").over(w)
+    starts = F.when(prev_end.isNull() | (F.col("start") > prev_end + gap), 1).otherwise(0)
+    numbered = partial.withColumn("_new", starts).withColumn(
+        "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy("user_id", "_session")
+            .agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"),
+                 F.sum("events").cast("bigint").alias("events"),
+                 F.sum("plan_changes").cast("bigint").alias("plan_changes"))
             .select("user_id", "session_start", "session_end", "events", "plan_changes"))
 
 
