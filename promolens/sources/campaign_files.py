@@ -101,9 +101,11 @@ def cell(name: str) -> Column:
     return field_named(F.col("fields"), F.col("header"), name)
 
 
-def first_template_rows(campaign_files: DataFrame) -> DataFrame:
-    """The first data row of each template (where its settings live)."""
-    return (template_lines(campaign_files)
+def first_template_rows(campaign_files: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """The first data row of each template (where its settings live);
+    ``lines`` may pass already split :func:`template_lines`."""
+    lines = lines if lines is not None else template_lines(campaign_files)
+    return (lines
             .groupBy("file_path", "folder")
             .agg(F.min_by(F.struct("header", "fields"), F.col("line_no")).alias("r"))
             .select("file_path", "folder", "r.header", "r.fields"))

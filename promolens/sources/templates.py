@@ -21,7 +21,8 @@ def _is_off(c):
     return c.isNull() | (t == "") | (t == "FALSE")
 
 
-def read_campaign_templates(campaign_files: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def read_campaign_templates(campaign_files: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                            lines: DataFrame | None = None) -> DataFrame:
     """One settings row per template.
 
     ``kpis`` lists the KPI switches whose cell is ``TRUE`` (any case), in
@@ -30,7 +31,7 @@ def read_campaign_templates(campaign_files: DataFrame, as_of: dt.date = DEFAULT_
     is a list of integers (``5,10`` or ``2, 3``), ``ordered_ds`` a schedule
     name; ``FALSE`` or blank turn either off.
     """
-    rows = first_template_rows(campaign_files)
+    rows = first_template_rows(campaign_files, lines)
     switches = F.array(*[F.lit(k) for k in KPI_SWITCHES])
     pairs = F.zip_with("header", "fields", lambda h, f: F.named_struct(F.lit("h"), h, F.lit("f"), f))
     kpis = F.transform(
@@ -52,11 +53,11 @@ def read_campaign_templates(campaign_files: DataFrame, as_of: dt.date = DEFAULT_
     )
 
 
-def read_test_matrix(campaign_files: DataFrame) -> DataFrame:
+def read_test_matrix(campaign_files: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """One row per template data row with a non-empty ``target_name``; the
     campaign is the short name of the template's first data row."""
-    lines = template_lines(campaign_files)
-    names = first_template_rows(campaign_files).select(
+    lines = lines if lines is not None else template_lines(campaign_files)
+    names = first_template_rows(campaign_files, lines).select(
         "file_path", F.lower(blank_to_null(cell("campaign_short_name"))).alias("campaign"))
     rows = lines.select("file_path", "folder", "line_no",
                         *[blank_to_null(cell(c)).alias(c) for c in MATRIX_COLUMNS])
@@ -146,13 +147,17 @@ def load_settings(campaign_files: DataFrame, as_of: dt.date = DEFAULT_AS_OF) ->
 
 
 def _load_settings(campaign_files: DataFrame, as_of: dt.date) -> dict[str, CampaignSettings]:
+    # Templates are a few lines per campaign: split them once, keep them as a
+    # small local table and derive both settings and matrix from it.
+    tl = template_lines(campaign_files)
+    lines = campaign_files.sparkSession.createDataFrame(tl.collect(), tl.schema)
     matrix: dict[str, list[Target]] = {}
-    for r in read_test_matrix(campaign_files).orderBy("campaign", "line_no").collect():
+    for r in read_test_matrix(campaign_files, lines).orderBy("campaign", "line_no").collect():
         d = r.asDict()
         matrix.setdefault(d["campaign"], []).append(
             Target(**{k: d[k] for k in ("campaign",) + MATRIX_COLUMNS}))
     out: dict[str, CampaignSettings] = {}
-    for r in read_campaign_templates(campaign_files, as_of).collect():
+    for r in read_campaign_templates(campaign_files, as_of, lines).collect():
         d = r.asDict()
         if d["campaign"] is None:
             continue
