@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from promolens.operators.identity import resolve_identity
 from promolens.sources.send_lists import assign_list_files, choose_list_identifier, scan_send_lists
+from promolens.session import materialize
 from promolens.sources.sinks import read_partitioned, replace_partitions
 from promolens.sources.templates import CampaignSettings, load_settings, targets_frame
 
@@ -25,7 +26,8 @@ def build_audience(campaign_files: DataFrame, user_accounts: DataFrame,
     Campaigns with no usable identifier give no rows."""
     if settings is None:
         settings = load_settings(campaign_files)
-    rows = scan_send_lists(campaign_files, settings)
+    # written once: both the identifier choice and the resolution read them
+    rows = materialize(scan_send_lists(campaign_files, settings), "send-rows")
     choices = choose_list_identifier(campaign_files, rows, settings)
     matrix = targets_frame(campaign_files.sparkSession, settings)
     return resolve_identity(rows, choices, matrix, user_accounts).select(*AUDIENCE_COLUMNS)
@@ -96,7 +98,6 @@ def refresh_stored_audience(spark: SparkSession, store: str, campaign_files: Dat
     """Refresh the audience table at ``store`` against the current accounts
     and write it back (the merged rows are staged first, since a table
     cannot be overwritten while it is being read)."""
-    from promolens.session import materialize
     stored = read_partitioned(spark, store, AUDIENCE_COLUMNS)
     fresh = build_audience(campaign_files, user_accounts)
     merged = materialize(refresh_audience(stored, fresh), "audience-refresh")

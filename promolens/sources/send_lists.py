@@ -21,7 +21,8 @@ def _settings(campaign_files: DataFrame, settings: dict[str, CampaignSettings] |
     return settings if settings is not None else load_settings(campaign_files)
 
 
-def assign_list_files(campaign_files: DataFrame, settings: dict[str, CampaignSettings] | None = None) -> DataFrame:
+def assign_list_files(campaign_files: DataFrame, settings: dict[str, CampaignSettings] | None = None,
+                      files: DataFrame | None = None) -> DataFrame:
     """Every non-template file of a campaign folder with its test cell.
 
     The target is the longest ``target_name`` of the folder's matrix that is
@@ -32,7 +33,8 @@ def assign_list_files(campaign_files: DataFrame, settings: dict[str, CampaignSet
     settings = _settings(campaign_files, settings)
     spark = campaign_files.sparkSession
     folders = folders_frame(spark, settings)
-    files = (campaign_files.select("file_path").distinct()
+    files = files if files is not None else campaign_files.select("file_path").distinct()
+    files = (files.select("file_path")
              .withColumn("folder", folder_of(F.col("file_path")))
              .join(folders, "folder")
              .where(F.col("file_path") != F.col("template_path"))
@@ -55,12 +57,13 @@ def scan_send_lists(campaign_files: DataFrame, settings: dict[str, CampaignSetti
     external_id, email`` (text as written; empty cells null).  Rows without
     any identifier are dropped."""
     settings = _settings(campaign_files, settings)
-    assigned = assign_list_files(campaign_files, settings).where(F.col("target_name").isNotNull())
-    list_lines = campaign_files.join(F.broadcast(assigned.select("file_path")), "file_path", "left_semi")
-    headers = list_header_table(list_lines)
+    # one pass over the lines gives every file's encoding and header; a
+    # second pass splits the data lines
+    headers = list_header_table(campaign_files)
+    assigned = assign_list_files(campaign_files, settings, files=headers).where(F.col("target_name").isNotNull())
     per_file = assigned.join(headers, "file_path").select(
         "file_path", "campaign", "target_name", "utf8", "header")
-    lines = list_lines.where(F.col("line_no") > 1).join(per_file, "file_path")
+    lines = campaign_files.where(F.col("line_no") > 1).join(per_file, "file_path")
     rows = (lines.withColumn("fields", csv_fields(decode_text(F.col("line_no"), F.col("line"), F.col("utf8"))))
             .select("file_path", "line_no", "campaign", "target_name",
                     *identifier_cells(F.col("fields"), F.col("header"))))
