@@ -325,3 +325,45 @@ def kpi_long(spark: SparkSession, rollup: DataFrame, settings: Iterable[Campaign
     return (long.join(enabled, ["campaign", "kpi"])
             .select("campaign", "target_name", "test_group", "responder", "promo_period", "end_date",
                     "kpi", "value", "kpi_order", "period_order"))
+
+
+PROPORTION_KPIS = ("cancelation_rate", "activation_rate", "reactivation_rate", "pct_redeemed",
+                   "pct_active_at_end", "pct_ordered_week_4")
+
+
+def incrementality(spark: SparkSession, rollup: DataFrame, settings: Iterable[CampaignSettings],
+                   z: float = 1.959963984540054) -> DataFrame:
+    """Test-minus-control difference of each enabled proportion KPI, with a
+    normal-approximation confidence interval (95% by default).
+
+    Cells are pooled by ``test_group`` over targets and responder classes,
+    so each side is every member of its test or control cells.
+    """
+    wanted = [(s.campaign, k) for s in settings for k in s.kpis if k in PROPORTION_KPIS]
+    if not wanted:
+        return spark.createDataFrame([], "campaign string, promo_period string, kpi string, n_test bigint, "
+                                         "n_control bigint, test_value double, control_value double, "
+                                         "difference double, ci_low double, ci_high double")
+    kpis = sorted({k for _, k in wanted})
+    nums = {k: spec.KPI_DEFINITIONS[k][1][0] for k in kpis}
+    g = (rollup.where(F.col("test_group").isin("Test", "Control"))
+         .groupBy("campaign", "promo_period", "period_order", "test_group")
+         .agg(F.sum("total_segment_size").alias("n"),
+              *[F.sum(nums[k]).alias(k) for k in kpis]))
+    long = g.select("campaign", "promo_period", "period_order", "test_group", "n",
+                    F.explode(F.array(*[F.struct(F.lit(k).alias("kpi"), F.col(k).cast("double").alias("x"))
+                                        for k in kpis])).alias("v")).select("*", "v.kpi", "v.x").drop("v")
+    t = long.where(F.col("test_group") == "Test").select(
+        "campaign", "promo_period", "period_order", "kpi", F.col("n").alias("n_test"), F.col("x").alias("x_t"))
+    c = long.where(F.col("test_group") == "Control").select(
+        "campaign", "promo_period", "kpi", F.col("n").alias("n_control"), F.col("x").alias("x_c"))
+    enabled = F.broadcast(spark.createDataFrame(wanted, "campaign string, kpi string"))
+    j = t.join(c, ["campaign", "promo_period", "kpi"]).join(enabled, ["campaign", "kpi"])
+    pt = F.col("x_t") / F.col("n_test")
+    pc = F.col("x_c") / F.col("n_control")
+    se = F.sqrt(pt * (1 - pt) / F.col("n_test") + pc * (1 - pc) / F.col("n_control"))
+    return (j.where((F.col("n_test") > 0) & (F.col("n_control") > 0))
+            .select("campaign", "promo_period", "kpi", F.col("n_test").cast("bigint"),
+                    F.col("n_control").cast("bigint"), pt.alias("test_value"), pc.alias("control_value"),
+                    (pt - pc).alias("difference"), (pt - pc - F.lit(z) * se).alias("ci_low"),
+                    (pt - pc + F.lit(z) * se).alias("ci_high")))

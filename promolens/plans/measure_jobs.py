@@ -249,3 +249,10 @@ def campaign_periods(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS
             .select("campaign", "p.promo_period", F.col("p.period_order").cast("int").alias("period_order"),
                     "start_date", "p.end_date",
                     date_range_label(F.col("start_date"), F.col("p.end_date")).alias("date_range")))
+
+
+def offer_incrementality(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """For every campaign, period and enabled proportion KPI: the test cells'
+    value, the control cells' value, their difference and a 95% interval."""
+    run = measure(spark, Warehouse(spark, root), None, as_of)
+    return m.incrementality(spark, run.rollup, run.settings)
