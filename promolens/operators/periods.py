@@ -80,8 +80,10 @@ class PeriodSet:
 
     def array_for(self, campaign: Column | None) -> Column:
         """The periods of each row's campaign as ``array<struct>``; with no
-        campaign column every row gets all periods (single campaign)."""
-        if campaign is None:
+        campaign column, or periods that name no campaign, every row gets all
+        periods."""
+        if campaign is None or all(p.campaign is None for p in self.periods):
+            # periods without a campaign apply to every campaign
             return self._array(self.periods)
         expr = F.lit(None).cast(_PERIOD_ARRAY)
         for c in self.campaigns:
