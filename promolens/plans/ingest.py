@@ -19,13 +19,22 @@ AUDIENCE_COLUMNS = ["campaign", "target_name", "test_group", "file_path", "line_
 
 
 def build_audience(campaign_files: DataFrame, user_accounts: DataFrame,
-                   settings: dict[str, CampaignSettings] | None = None) -> DataFrame:
+                   settings: dict[str, CampaignSettings] | None = None,
+                   campaigns: list[str] | None = None) -> DataFrame:
     """Every send-list row of every campaign folder with its test cell and
     the matched user id (one row per matching account; null when none).
     Rows without an identifier cell are dropped; repeated recipients stay.
     Campaigns with no usable identifier give no rows."""
     if settings is None:
         settings = load_settings(campaign_files)
+    if campaigns is not None:
+        # read only the chosen campaigns' folders (a prefix filter the
+        # Parquet scan applies)
+        settings = {c: settings[c] for c in campaigns if c in settings}
+        prefix = F.lit(False)
+        for s in settings.values():
+            prefix = prefix | F.col("file_path").startswith(s.folder + "/")
+        campaign_files = campaign_files.where(prefix)
     # written once: both the identifier choice and the resolution read them
     rows = materialize(scan_send_lists(campaign_files, settings), "send-rows")
     choices = choose_list_identifier(campaign_files, rows, settings)

@@ -70,7 +70,8 @@ def measure(spark: SparkSession, wh: Warehouse, campaigns: list[str] | None = No
     plan = m.FeaturePlan.everything(chosen) if everything else m.FeaturePlan.for_kpis(chosen)
     matrix = m.matrix_frame(spark, chosen)
     if audience is None:
-        audience = build_audience(wh.campaign_files, wh.user_accounts, all_settings)
+        audience = build_audience(wh.campaign_files, wh.user_accounts, all_settings,
+                                  campaigns=[s.campaign for s in chosen])
     audience = materialize(audience.where(F.col("campaign").isin([s.campaign for s in chosen])), "audience")
     offer_inputs = {}
     if plan.needs(spec.OFFER):
