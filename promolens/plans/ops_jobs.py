@@ -78,12 +78,24 @@ def _latest_per_instant(changes: DataFrame) -> DataFrame:
 
 
 def membership_status_intervals(spark: SparkSession, root: str) -> DataFrame:
-    """Validity intervals per user: each kept change until the next one."""
-    kept = _latest_per_instant(Warehouse(spark, root).membership_changes)
-    w = Window.partitionBy("user_id").orderBy("created_at")
-    return kept.select("user_id", F.col("created_at").alias("valid_from"),
-                       F.lead("created_at").over(w).alias("valid_to"), "change_type",
-                       feat.is_active(F.col("change_type")).alias("active"))
+    """Validity intervals per user: each kept change until the next one.
+
+    The next change is found within (user, month) buckets; the last change
+    of a bucket takes the first change of the user's next non-empty bucket.
+    So no task holds a user's whole history, and the per-user step sees one
+    row per month with changes.
+    """
+    kept = _latest_per_instant(Warehouse(spark, root).membership_changes).withColumn(
+        "bucket", F.date_trunc("month", "created_at"))
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("created_at")
+    firsts = kept.groupBy("user_id", "bucket").agg(F.min("created_at").alias("first_at"))
+    nxt = firsts.select("user_id", "bucket", F.lead("first_at").over(
+        Window.partitionBy("user_id").orderBy("bucket")).alias("next_bucket_first"))
+    return (kept.withColumn("lead_in_bucket", F.lead("created_at").over(in_bucket))
+            .join(nxt, ["user_id", "bucket"])
+            .select("user_id", F.col("created_at").alias("valid_from"),
+                    F.coalesce("lead_in_bucket", "next_bucket_first").alias("valid_to"), "change_type",
+                    feat.is_active(F.col("change_type")).alias("active")))
 
 
 def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
