@@ -1,16 +1,16 @@
-"""Graph jobs on Spark: referral chains by pointer jumping and identity
-clusters by iterative min-label propagation.  Each iteration is a join and
-an aggregation; its result is written to the checkpoint folder so the plan
-(and recomputation after a lost executor) stays one step long.  The
-number of iterations grows with the logarithm of the chain depth (chains)
-or the graph diameter (clusters), not with the data."""
+"""Graph jobs on Spark: referral chains by pointer jumping, connected
+components by star contraction and identity clusters built on them.  Each
+round is a few joins and aggregations; its result is written to the
+checkpoint folder so the plan (and recomputation after a lost executor)
+stays one step long.  Rounds go on until nothing changes; their number grows
+with the logarithm of the longest chain, not with the data."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolens.session import materialize
+from promolens.session import discard, materialize
 
 
 def referral_parents(invites: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def referral_parents(invites: DataFrame, accounts: DataFrame) -> DataFrame:
             .agg(F.min_by("parent_user_id", F.struct("sent_at", "invite_id")).alias("parent_user_id")))
 
 
-def referral_chains(invites: DataFrame, accounts: DataFrame, max_iterations: int = 64) -> DataFrame:
+def referral_chains(invites: DataFrame, accounts: DataFrame) -> DataFrame:
     """Parent, root and depth of every referred account.
 
     Pointer jumping: each round replaces a pointer by its target's pointer
@@ -39,7 +39,7 @@ def referral_chains(invites: DataFrame, accounts: DataFrame, max_iterations: int
     """
     parents = materialize(referral_parents(invites, accounts), "referral-parents")
     state = parents.select("user_id", "parent_user_id", F.col("parent_user_id").alias("anc"), F.lit(1).alias("depth"))
-    for _ in range(max_iterations):
+    while True:
         jumps = (state.join(state.select(F.col("user_id").alias("anc2"), F.col("anc").alias("anc_of_anc"),
                                     F.col("depth").alias("d2")), F.col("anc") == F.col("anc2"), "left"))
         moved = jumps.where(F.col("anc_of_anc").isNotNull()).limit(1).count() > 0
@@ -52,35 +52,64 @@ def referral_chains(invites: DataFrame, accounts: DataFrame, max_iterations: int
     return state.select("user_id", "parent_user_id", F.col("anc").alias("root_user_id"), F.col("depth").cast("int"))
 
 
-def identity_clusters(accounts: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` of every node named by ``edges (a, b)``, the
+    component being its smallest reachable node.
+
+    Alternates two star operations until the edges stay as they are: each
+    node's larger neighbours are hung on its smallest neighbour, then each
+    node with its smaller neighbours on the smallest of them.  A chain of
+    ``n`` nodes takes a number of rounds that grows with ``log n``.  The
+    minima are partial aggregations and the join back can be split, so a
+    hub's neighbours never meet in one task.
+    """
+    pairs = (edges.where(F.col("a") != F.col("b"))
+             .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct())
+    pairs = materialize(pairs, "component-edges")
+    seen = _fingerprint(pairs)
+    while True:
+        both = pairs.union(pairs.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        least = both.groupBy("hi").agg(F.min("lo").alias("m")).select("hi", F.least("hi", "m").alias("m"))
+        large = (both.join(least, "hi").where(F.col("lo") > F.col("hi"))
+                 .select(F.col("lo").alias("hi"), F.col("m").alias("lo")).distinct())
+        large = materialize(large, "component-large")
+        least = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        small = (large.join(least, "hi").select(F.explode(F.array("lo", "hi")).alias("hi"), F.col("m").alias("lo"))
+                 .where(F.col("hi") != F.col("lo")).distinct())
+        small = materialize(small, "component-small")
+        discard(pairs, large)
+        pairs, before, seen = small, seen, _fingerprint(small)
+        if seen == before:
+            break
+    roots = pairs.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+    return pairs.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(roots)
+
+
+def _fingerprint(pairs: DataFrame):
+    """Equal for equal sets of pairs: their number and a sum of hashes."""
+    return pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+
+
+def identity_clusters(accounts: DataFrame) -> DataFrame:
     """Accounts linked through a shared e-mail (trimmed, lower-cased),
     external id or prospect id, grouped transitively; clusters of two or
     more, labelled by their smallest account id.
 
-    Accounts and identifier values form a bipartite graph; labels (the
-    smallest account id reached) flow account -> key -> account until no
-    label changes.  Per-key minima are partial aggregations, so a key shared
-    by very many accounts does not gather them in one task.
+    Every account is linked to the smallest account that holds the same
+    identifier value, so a value shared by very many accounts gives one link
+    per account.
     """
     a = accounts.select(F.col("internal_user_id").alias("user_id"),
                         F.lower(F.trim(F.col("email"))).alias("email"), "external_id",
                         F.col("internal_marketing_prospect_id").cast("string").alias("prospect"))
-    edges = a.select("user_id", F.explode(F.array(
+    held = a.select("user_id", F.explode(F.array(
         F.when(F.col("email").isNotNull(), F.concat(F.lit("e:"), F.col("email"))),
         F.when(F.col("external_id").isNotNull(), F.concat(F.lit("x:"), F.col("external_id"))),
         F.when(F.col("prospect").isNotNull(), F.concat(F.lit("p:"), F.col("prospect"))))).alias("key")
     ).where(F.col("key").isNotNull())
-    edges = materialize(edges, "identity-edges")
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id"))
-    for _ in range(max_iterations):
-        key_label = edges.join(labels, "user_id").groupBy("key").agg(F.min("label").alias("label"))
-        new = (edges.join(key_label, "key").groupBy("user_id").agg(F.min("label").alias("label")))
-        new = materialize(new, "identity-labels")
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "user_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "label").where(F.col("size") >= 2)
-            .select("user_id", F.col("label").alias("cluster_id"), "size"))
+    first = held.groupBy("key").agg(F.min("user_id").alias("first"))
+    links = held.join(first, "key").select(F.col("user_id").alias("a"), F.col("first").alias("b"))
+    found = connected_components(links)
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return (found.join(sizes, "component")
+            .select(F.col("node").alias("user_id"), F.col("component").alias("cluster_id"), "size"))

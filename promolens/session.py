@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,13 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the checkpoint root."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = f"{root}/promolens/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    root = checkpoint_root(spark).removeprefix("file://")
+    return f"{root}/promolens/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df, name: str):
@@ -68,9 +62,22 @@ def materialize(df, name: str):
 
     Cuts the lineage (later stages plan against a small scan instead of
     the whole upstream plan) and survives the loss of executors, unlike a
-    cached or locally checkpointed frame.
+    cached or locally checkpointed frame.  Give the frame to ``discard``
+    once nothing reads it any more.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored.scratch_folder = path
+    return stored
+
+
+def discard(*stored) -> None:
+    """Remove the folders that ``materialize`` wrote for these frames."""
+    for df in stored:
+        folder = df.__dict__.pop("scratch_folder", None)
+        if folder:
+            jvm = df.sparkSession.sparkContext._jvm
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -62,6 +62,15 @@ def test_identity_clusters_match_union_find(spark, data_dir, folder):
     assert got == want
 
 
+def test_long_chains_and_hubs_stay_whole(spark):
+    # made-up links: a chain of 300, a hub of 200, a pair and a self-link
+    chain = [(i, i + 1) for i in range(1, 300)]
+    hub = [(1000, 1000 + i) for i in range(1, 201)]
+    links = spark.createDataFrame(chain[::-1] + hub + [(5001, 5000), (7, 7)], "a long, b long")
+    got = {r["node"]: r["component"] for r in graph.connected_components(links).collect()}
+    assert got == {**{i: 1 for i in range(1, 301)}, **{1000 + i: 1000 for i in range(201)}, 5000: 5000, 5001: 5000}
+
+
 def test_sketches_within_bounds(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     wh = Warehouse(spark, root)
