@@ -159,7 +159,7 @@ def identify(documents: DataFrame, parser: CrossParser, keep: tuple[str, ...] =
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for rows, data, bounds in utf8_blocks(batches, "lower-case text"):
+        for rows, data, bounds in utf8_blocks(batches, "lower-case text", 4 << 20):
             text, own = letters(data, bounds)
             names, score = np.full(len(rows), UNKNOWN, object), np.zeros(len(rows))
             if known.names:

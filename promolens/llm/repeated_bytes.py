@@ -31,7 +31,7 @@ WINDOW = LENGTH - GRAM + 1
 # An anchor with more different surroundings than this (a common phrase) has its
 # strings compared by their 128-bit hashes, which can be dealt out.
 MOST_AROUND = 20_000
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 
 
 def sliding(values: np.ndarray, width: int, least) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Text columns as flat arrays inside a task.
 
 Operators that work on characters or bytes take an Arrow batch apart into
-blocks of a few megabytes, so memory stays bounded however long a batch is.
+blocks of about a megabyte, so memory stays bounded however long a batch is.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def utf8_blocks(batches: Iterable[pa.RecordBatch], column: str,
