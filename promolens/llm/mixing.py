@@ -140,7 +140,8 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, words: int =
     sizes = materialize(sized(documents), "mix-sizes")
     wanted = materialize(targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights), "mix-targets")
     held = blocks(placed(sizes), words).withColumnsRenamed({"source": "s", "block": "b"})
-    pieces = draws(wanted, words, seed=seed).join(held, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
+    # Spark takes the slots for as few as the sources they are made from, and would broadcast them.
+    pieces = draws(wanted, words, seed=seed).hint("merge").join(held, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
     return pieces.drop("s", "b"), sizes, wanted
 
 
@@ -161,7 +162,10 @@ def mixed_texts(documents: DataFrame) -> DataFrame:
     pieces, sizes, _ = mix(documents)
     runs = (pieces.groupBy("doc_id", "pass").agg(F.sum("words").alias("kept"), F.sort_array(F.collect_list(F.struct("start", "words"))).alias("runs"))
             .join(sizes.select("doc_id", "size"), "doc_id").select(F.col("doc_id").alias("d"), "kept", "runs", "size"))
-    found = documents.join(runs, F.col("doc_id") == F.col("d"))
-    own = F.regexp_extract_all("text", F.lit(f"({WORD})"))
-    cut = F.array_join(F.flatten(F.transform("runs", lambda r: F.slice(own, r["start"] + 1, r["words"]))), " ")
-    return found.withColumn("text", F.when(F.col("kept") == F.col("size"), F.col("text")).otherwise(cut)).select(*documents.columns)
+    found = documents.select(F.struct("*").alias("document")).join(runs, F.col("document.doc_id") == F.col("d"))
+    own = F.regexp_extract_all("document.text", F.lit(f"({WORD})"))
+    piece = lambda words: F.flatten(F.transform("runs", lambda r: F.slice(words, r["start"].cast("int") + 1, r["words"].cast("int"))))
+    # Inside an array of one, the words are found once, not for each run.
+    cut = F.array_join(F.transform(F.array(own), piece)[0], " ")
+    text = F.when(F.col("kept") == F.col("size"), F.col("document.text")).otherwise(cut)
+    return found.select(*[text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns])
