@@ -116,7 +116,8 @@ def draws(wanted: DataFrame, words: int = BLOCK_WORDS, shard_blocks: int = SHARD
     # Many slots of one source: first in runs, which are dealt out, then one by one.
     run = 10_000
     runs = quota.where("quota > 0").select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("quota") - 1) / run))).alias("run"))
-    runs = runs.repartition("source", "run")
+    parts = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a number of its own keeps them apart
+    runs = runs.repartition(parts, "source", "run")
     slots = runs.select("*", F.explode(F.sequence(F.col("run") * run, F.least((F.col("run") + 1) * run, F.col("quota")) - 1)).alias("nth"))
     place = permuted(F.col("end") - F.col("quota") + F.col("nth"), F.col("slots"), seed)
     return slots.withColumn("place", place).select(
