@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # One CSV field after a separating comma: a double-quoted field (with ""
 # escapes) or a run of non-commas.  A comma is prepended to the line so that
-# every field, the first included, follows one.
-_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# every field, the first included, follows one.  Possessive repeats keep the
+# matcher's stack flat, however long a quoted field is.
+_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def csv_fields(line: Column) -> Column:

@@ -211,8 +211,8 @@ def plan_sizes(web: DataFrame) -> DataFrame:
     ints = {f: json_int(F.col(f"_{f}")) for f in PLAN_FIELDS}
     return (parsed.select(*web.columns,
                           *[ints[f].alias(f) for f in PLAN_FIELDS])
-            .withColumn("new", F.col("new_plan_dinners") * F.col("new_plan_servings"))
-            .withColumn("old", F.col("old_plan_dinners") * F.col("old_plan_servings")))
+            .withColumn("new", F.col("new_plan_dinners").cast("bigint") * F.col("new_plan_servings"))
+            .withColumn("old", F.col("old_plan_dinners").cast("bigint") * F.col("old_plan_servings")))
 
 
 def plan_changes(web: DataFrame, scope: Scope) -> DataFrame:

@@ -5,7 +5,7 @@ of campaigns at once; a single campaign is the one-element case.  Driver
 side, each campaign is a :class:`~promolens.sources.templates.CampaignSettings`
 (metadata only: names, dates, switches, matrix).  The matrix and period
 tables built from them are literal and small (their size is the number of
-targets and periods), so they are broadcast.
+targets and periods).
 """
 
 from __future__ import annotations
@@ -102,10 +102,10 @@ _MATRIX_SCHEMA = T.StructType(
 
 
 def matrix_frame(spark: SparkSession, settings: Iterable[CampaignSettings]) -> DataFrame:
-    """The test matrices of the given campaigns, as a broadcast table."""
+    """The test matrices of the given campaigns, as a small table."""
     rows = [(t.campaign, *[getattr(t, c) for c in spec.MATRIX_COLUMNS], s.offer_path)
             for s in settings for t in s.targets]
-    return F.broadcast(spark.createDataFrame(rows, _MATRIX_SCHEMA))
+    return spark.createDataFrame(rows, _MATRIX_SCHEMA)
 
 
 # -- audience and spine -----------------------------------------------------------
@@ -321,7 +321,7 @@ def kpi_long(spark: SparkSession, rollup: DataFrame, settings: Iterable[Campaign
     pairs = F.array(*[F.struct(F.lit(k).alias("kpi"), kpi_value(k).alias("value")) for k in all_kpis])
     long = rollup.select("campaign", "target_name", "test_group", "responder", "promo_period", "period_order",
                          "end_date", F.explode(pairs).alias("_kv")).select("*", "_kv.kpi", "_kv.value").drop("_kv")
-    enabled = F.broadcast(spark.createDataFrame(wanted, _KPI_LIST_SCHEMA))
+    enabled = spark.createDataFrame(wanted, _KPI_LIST_SCHEMA)
     return (long.join(enabled, ["campaign", "kpi"])
             .select("campaign", "target_name", "test_group", "responder", "promo_period", "end_date",
                     "kpi", "value", "kpi_order", "period_order"))
@@ -357,7 +357,7 @@ def incrementality(spark: SparkSession, rollup: DataFrame, settings: Iterable[Ca
         "campaign", "promo_period", "period_order", "kpi", F.col("n").alias("n_test"), F.col("x").alias("x_t"))
     c = long.where(F.col("test_group") == "Control").select(
         "campaign", "promo_period", "kpi", F.col("n").alias("n_control"), F.col("x").alias("x_c"))
-    enabled = F.broadcast(spark.createDataFrame(wanted, "campaign string, kpi string"))
+    enabled = spark.createDataFrame(wanted, "campaign string, kpi string")
     j = t.join(c, ["campaign", "promo_period", "kpi"]).join(enabled, ["campaign", "kpi"])
     pt = F.col("x_t") / F.col("n_test")
     pc = F.col("x_c") / F.col("n_control")

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from promolens import spec
+from promolens.functions.text import ordinal
 
 _COMPARISON = re.compile(r"^\s*([a-z0-9_]+)\s*(>=|<=|>|<|=)\s*(-?\d+)\s*$")
 _NTH_BOX = re.compile(r"^ordered_(\d+)(st|nd|rd|th)_box$")
@@ -67,7 +68,9 @@ def parse_action(text: str | None) -> ResponderAction:
         if name not in spec.NUMERIC_FEATURES:
             raise ValueError(f"not a numeric feature: {name}")
         return ResponderAction(t, name, op, int(value))
-    if t in spec.BOOLEAN_FEATURES or _NTH_BOX.match(t) or _DS.match(t):
+    if m := _NTH_BOX.match(t):
+        return ResponderAction(t, f"ordered_{ordinal(int(m[1]))}_box")  # also for a name like 2th
+    if t in spec.BOOLEAN_FEATURES or _DS.match(t):
         return ResponderAction(t, t)
     raise ValueError(f"unknown responder action: {text!r}")
 

@@ -66,9 +66,8 @@ def sessions(web: DataFrame, gap_minutes: int = 30) -> DataFrame:
     Two phases, so that no user's whole history meets in one task (one test
     account holds a tenth of all events):
 
-    1. sessions within each (user, hour) bucket, by session windows
-       (half-open, so the gap is widened by one microsecond: an event exactly
-       ``gap_minutes`` later stays in the session);
+    1. sessions within each (user, hour) bucket, by session windows (an event
+       exactly ``gap_minutes`` later stays in the session);
     2. the partial sessions (at most a few per user and hour) are merged
        across bucket edges: ordered by start, a partial session continues the
        previous one unless it starts more than the gap after its end.
@@ -76,7 +75,7 @@ def sessions(web: DataFrame, gap_minutes: int = 30) -> DataFrame:
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
     ev = first_received(web.where(F.col("user_id").isNotNull()).select(*WEB_COLUMNS))
     partial = (ev.groupBy("user_id", F.date_trunc("hour", "client_timestamp").alias("hour"),
-                          F.session_window("client_timestamp", f"{gap_minutes} minutes 1 microsecond").alias("s"))
+                          F.session_window("client_timestamp", f"{gap_minutes} minutes").alias("s"))
                .agg(F.min("client_timestamp").alias("start"), F.max("client_timestamp").alias("end"),
                     F.count(F.lit(1)).alias("events"),
                     F.count_if(F.col("event") == PLAN_EVENT).alias("plan_changes"))

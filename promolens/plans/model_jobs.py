@@ -74,7 +74,7 @@ def churn_propensity(spark: SparkSession, root: str, cut: dt.date = CHURN_CUT, h
                 .withColumn("churned", F.coalesce(F.col("churned"), F.lit(False)))
                 .withColumn("label", F.col("churned").cast("double")))
 
-    train_cut = cut - dt.timedelta(days=horizon_days)
+    train_cut = cut - dt.timedelta(days=horizon_days + 1)  # its window ends the day before the cut
     train = materialize(labelled(train_cut), "churn-train")
     now = materialize(labelled(cut), "churn-now")
     scored, auc = md.fit_and_score(train, now, now)

@@ -211,13 +211,13 @@ def campaign_holdout_balance(spark: SparkSession, root: str, campaign: str = DEF
     lo, hi = s.start_date - dt.timedelta(days=days_before), s.start_date - dt.timedelta(days=1)
     boxes = (feat.valid_boxes(wh.order_boxes, lo, hi)
              .groupBy("box_id").agg(F.first("internal_user_id").alias("user_id"), F.first("gov").alias("gov"))
-             .groupBy("user_id").agg(F.sum("gov").alias("pre_gov")))
+             .groupBy("user_id").agg(F.sum("gov").alias("pre_gov"), F.lit(True).alias("ordered")))
     scope = feat.Scope(PeriodSet.fixed(hi, {"before": hi}, campaign), members.select("campaign", "user_id").distinct())
     active = feat.active_at_end(wh.membership_changes, scope).select("user_id", "active_at_end")
     j = members.join(boxes, "user_id", "left").join(active, "user_id", "left")
     return (j.groupBy("target_name")
             .agg(F.count(F.lit(1)).alias("members"),
-                 (F.count_if(F.col("pre_gov").isNotNull()) / F.count(F.lit(1))).alias("pre_ordering_share"),
+                 (F.count_if(F.col("ordered").isNotNull()) / F.count(F.lit(1))).alias("pre_ordering_share"),
                  (F.coalesce(F.sum("pre_gov"), F.lit(0)).cast("double") / F.count(F.lit(1))).alias("pre_gov_per_member"),
                  (F.count_if(F.coalesce(F.col("active_at_end"), F.lit(False))) / F.count(F.lit(1))).alias("active_share"))
             .withColumn("members", F.col("members").cast("bigint")))

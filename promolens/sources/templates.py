@@ -124,29 +124,9 @@ class CampaignSettings:
         return "none"
 
 
-_SETTINGS_MEMO: dict[tuple, dict[str, "CampaignSettings"]] = {}
-
-
 def load_settings(campaign_files: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> dict[str, CampaignSettings]:
     """Collect every campaign's settings and matrix (one row per template and
-    per target: metadata, not data) to the driver.
-
-    Results are remembered per input file set and as-of date for the life of
-    the process, so the jobs of one batch read the templates once.
-    """
-    try:
-        key = (tuple(sorted(campaign_files.inputFiles())), as_of)
-    except Exception:
-        key = None
-    if key is not None and key in _SETTINGS_MEMO:
-        return _SETTINGS_MEMO[key]
-    out = _load_settings(campaign_files, as_of)
-    if key is not None and key[0]:
-        _SETTINGS_MEMO[key] = out
-    return out
-
-
-def _load_settings(campaign_files: DataFrame, as_of: dt.date) -> dict[str, CampaignSettings]:
+    per target: metadata, not data) to the driver."""
     # Templates are a few lines per campaign: split them once, keep them as a
     # small local table and derive both settings and matrix from it.
     tl = template_lines(campaign_files)
@@ -182,11 +162,11 @@ def folders_frame(spark, settings: dict[str, CampaignSettings]) -> DataFrame:
     """``folder, template_path, campaign`` from collected settings (a small
     literal table, one row per campaign)."""
     rows = [(s.folder, s.template_path, s.campaign) for s in settings.values()]
-    return F.broadcast(spark.createDataFrame(rows, _FOLDER_SCHEMA))
+    return spark.createDataFrame(rows, _FOLDER_SCHEMA)
 
 
 def targets_frame(spark, settings: dict[str, CampaignSettings]) -> DataFrame:
     """Every campaign's test matrix from collected settings, with its folder."""
     rows = [(t.campaign, s.folder, *[getattr(t, c) for c in MATRIX_COLUMNS])
             for s in settings.values() for t in s.targets]
-    return F.broadcast(spark.createDataFrame(rows, _TARGET_SCHEMA))
+    return spark.createDataFrame(rows, _TARGET_SCHEMA)
