@@ -29,7 +29,7 @@ SPACE = r"[ \t\r\f\x0B]+"
 def lines(documents: DataFrame) -> DataFrame:
     """``doc_id, nth, line, leaf`` of each line with enough tokens.  Tokens
     with a digit count as variable already on the way to the leaf."""
-    split = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("nth", "line"))
+    split = documents.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("nth", "line"))
     count = F.regexp_count("line", F.lit(r"[^ \t\r\f\x0B]+"))
     first = F.slice(F.split(F.ltrim(F.regexp_replace(F.substring("line", 1, 400), r"[\t\r\f\x0B]", " ")), SPACE, LEADING + 1), 1, LEADING)
     masked = F.transform(first, lambda t: F.when(t.rlike("[0-9]"), F.lit(ANY)).otherwise(t))
