@@ -3,11 +3,12 @@
 Every family follows the same plan:
 
 1. prune and filter the fact table (a raw UTC range one day wider than the
-   periods lets Parquet skip row groups; the exact local-date test follows),
+   periods lets Parquet skip row groups; the exact local-date test follows)
+   and keep only rows of members when there is a member list,
 2. pre-aggregate per user and day, so a user holding a large share of the
    rows collapses to one row per day during partial aggregation,
-3. join to the campaign members when there is a member list (shuffle on
-   ``user_id``; skewed keys are split by adaptive execution),
+3. join to the members' campaigns (shuffle on ``user_id``; skewed keys are
+   split by adaptive execution),
 4. expand each day into the periods holding it (a literal array, no join),
 5. aggregate per ``(campaign, user_id, promo_period)``.
 
@@ -47,6 +48,13 @@ class Scope:
     def keys(self) -> list[str]:
         return ["campaign"] if self.keyed else []
 
+    def of_members(self, rows: DataFrame) -> DataFrame:
+        """The rows of members (all rows without a member list), so that
+        nothing is aggregated for anyone else."""
+        if self.members is None:
+            return rows
+        return rows.join(self.members.select("user_id"), "user_id", "left_semi")
+
     def attach(self, daily: DataFrame, day: str = "day", **kw) -> DataFrame:
         if self.members is not None:
             daily = daily.join(self.members.select("campaign", "user_id"), "user_id")
@@ -72,7 +80,7 @@ def subscription_changes(changes: DataFrame, scope: Scope) -> DataFrame:
     0 / 1 / 2 whose local date is in the period.  A row per user and period
     with any change; a null code sets no flag."""
     ct = F.col("change_type")
-    daily = (changes.where(scope.local_window("created_at"))
+    daily = (scope.of_members(changes.where(scope.local_window("created_at")))
              .select("user_id", local_date(F.col("created_at")).alias("day"), "change_type")
              .where(_in_days(F.col("day"), scope))
              .groupBy("user_id", "day")
@@ -94,18 +102,30 @@ def is_active(change_type: Column) -> Column:
     return F.coalesce(change_type.isin(*ACTIVE_CODES), F.lit(False))
 
 
+def change_rank(change_type: Column, created_at: Column) -> Column:
+    """One number that orders changes as :func:`latest_change` does, so that
+    the greatest can be found without sorting: microseconds times 16, plus the
+    code (codes above 13 count as 14) and one; a null code adds nothing."""
+    code = F.when(change_type >= 0, F.least(change_type, F.lit(14)) + 1).otherwise(0)
+    return F.unix_micros(created_at.cast("timestamp")) * 16 + code
+
+
+def rank_is_active(rank: Column) -> Column:
+    return F.coalesce((F.pmod(rank, F.lit(16)) - 1).isin(*ACTIVE_CODES), F.lit(False))
+
+
 def active_at_end(changes: DataFrame, scope: Scope) -> DataFrame:
     """Active at the period end: the deciding change among those with local
     date on or before the end (no lower bound) has code 0, 1 or 4."""
-    daily = (changes.where(scope.upto_window("created_at"))
-             .select("user_id", "created_at", "change_type", local_date(F.col("created_at")).alias("day"))
-             .groupBy("user_id", "day")
-             .agg(latest_change(F.col("change_type"), F.col("created_at")).alias("last")))
+    daily = (scope.of_members(changes.where(scope.upto_window("created_at")))
+             .select("user_id", change_rank(F.col("change_type"), F.col("created_at")).alias("rank"),
+                     local_date(F.col("created_at")).alias("day"))
+             .groupBy("user_id", "day").agg(F.max("rank").alias("last")))
     return (scope.attach(daily, lower_bound=False)
             .groupBy(*scope.keys, "user_id", "promo_period")
             .agg(F.max("last").alias("last"))
             .select(*scope.keys, "user_id", "promo_period",
-                    is_active(F.col("last.change_type")).alias("active_at_end")))
+                    rank_is_active(F.col("last")).alias("active_at_end")))
 
 
 # -- boxes ------------------------------------------------------------------
@@ -125,10 +145,10 @@ def valid_boxes(boxes: DataFrame, start, end) -> DataFrame:
 
 def schedule_deliveries(boxes: DataFrame, scope: Scope) -> DataFrame:
     """Each user's first valid delivery date per schedule and period."""
-    daily = (valid_boxes(boxes, scope.periods.first_day, scope.periods.last_day)
+    valid = (valid_boxes(boxes, scope.periods.first_day, scope.periods.last_day)
              .select(F.col("internal_user_id").alias("user_id"), "delivery_schedule_name",
-                     F.col("delivery_date").alias("day"))
-             .distinct())
+                     F.col("delivery_date").alias("day")))
+    daily = scope.of_members(valid).distinct()
     return (scope.attach(daily)
             .groupBy(*scope.keys, "user_id", "promo_period", "delivery_schedule_name")
             .agg(F.min("day").alias("delivery_date")))
@@ -159,9 +179,11 @@ def boxes_ordered(boxes: DataFrame, scope: Scope, ns: Sequence[int] = (),
                 if schedules else None)
     box_dates = sd.select(*keys, F.col("delivery_date").alias("day")).distinct()
     nth = F.col("nth_delivery")
-    per_day = (boxes.where(F.col("delivery_date").between(F.lit(scope.periods.first_day), F.lit(scope.periods.last_day))
+    counted = (boxes.where(F.col("delivery_date").between(F.lit(scope.periods.first_day), F.lit(scope.periods.last_day))
                            & counts_as_ordered(F.col("status")))
-               .groupBy(F.col("internal_user_id").alias("user_id"), F.col("delivery_date").alias("day"), "box_id")
+               .select(F.col("internal_user_id").alias("user_id"), F.col("delivery_date").alias("day"), "box_id",
+                       "gov", "dessert_plates", "nth_delivery"))
+    per_day = (scope.of_members(counted).groupBy("user_id", "day", "box_id")
                .agg(F.first("gov").alias("gov"), F.first("dessert_plates").alias("dessert_plates"),
                     F.first("nth_delivery").alias("nth_delivery"))
                .groupBy("user_id", "day")
@@ -220,7 +242,7 @@ def plan_changes(web: DataFrame, scope: Scope) -> DataFrame:
     plan size is larger / smaller than the old one."""
     ev = (web.where((F.col("event") == PLAN_EVENT) & F.col("user_id").isNotNull() & scope.local_window("client_timestamp"))
           .select("user_id", "client_timestamp", "properties"))
-    daily = (plan_sizes(ev)
+    daily = (plan_sizes(scope.of_members(ev))
              .where(F.col("new").isNotNull() & F.col("old").isNotNull() & (F.col("new") != F.col("old")))
              .select("user_id", local_date(F.col("client_timestamp")).alias("day"), "new", "old")
              .where(_in_days(F.col("day"), scope))
@@ -234,10 +256,10 @@ def plan_changes(web: DataFrame, scope: Scope) -> DataFrame:
 
 def gift_card_purchase(gift_orders: DataFrame, scope: Scope) -> DataFrame:
     """Senders of a gift card in the period, with their distinct orders."""
-    daily = (gift_orders.where(scope.local_window("gift_card_order_placed_at"))
-             .select(F.col("sender_internal_user_id").alias("user_id"),
-                     local_date(F.col("gift_card_order_placed_at")).alias("day"), "gift_card_order_id")
-             .where(_in_days(F.col("day"), scope))
+    sent = (gift_orders.where(scope.local_window("gift_card_order_placed_at"))
+            .select(F.col("sender_internal_user_id").alias("user_id"),
+                    local_date(F.col("gift_card_order_placed_at")).alias("day"), "gift_card_order_id"))
+    daily = (scope.of_members(sent).where(_in_days(F.col("day"), scope))
              .groupBy("user_id", "day")
              .agg(F.count_distinct("gift_card_order_id").alias("orders")))
     return (scope.attach(daily)
@@ -253,14 +275,16 @@ def used_the_app(app_events: DataFrame, user_accounts: DataFrame, scope: Scope)
     first, last = scope.periods.first_day, scope.periods.last_day
     ts = F.col("client_timestamp")
     day = F.to_date(ts)
-    daily = (app_events.where(F.col("external_user_id").isNotNull()
+    accounts = scope.of_members(user_accounts.where(F.col("external_id").isNotNull()).select(
+        F.col("external_id").alias("external_user_id"), F.col("internal_user_id").alias("user_id")))
+    events = app_events.where(F.col("external_user_id").isNotNull()
                               & (ts >= F.lit(first).cast("timestamp_ntz"))
                               & (ts <= F.lit(last).cast("timestamp_ntz")))
-             .select("external_user_id", "client_timestamp", day.alias("day"))
+    if scope.keyed:
+        events = events.join(accounts.select("external_user_id"), "external_user_id", "left_semi")
+    daily = (events.select("external_user_id", "client_timestamp", day.alias("day"))
              .groupBy("external_user_id", "day")
              .agg(F.bool_or(ts == F.col("day").cast("timestamp_ntz")).alias("midnight")))
-    accounts = user_accounts.where(F.col("external_id").isNotNull()).select(
-        F.col("external_id").alias("external_user_id"), F.col("internal_user_id").alias("user_id"))
     users_daily = daily.join(accounts, "external_user_id").select("user_id", "day", "midnight")
     d = F.col("day")
     holds = lambda p: (p["start_date"] <= d) & ((d < p["end_date"]) | ((d == p["end_date"]) & F.col("midnight")))
@@ -272,11 +296,10 @@ def used_the_app(app_events: DataFrame, user_accounts: DataFrame, scope: Scope)
 def referrals_sent(invites: DataFrame, scope: Scope) -> DataFrame:
     """Distinct friend addresses invited (exact text, nulls not counted) and
     whether any invite was sent, per user and period."""
-    daily = (invites.where(scope.local_window("sent_at"))
-             .select(F.col("referrer_internal_user_id").alias("user_id"),
-                     local_date(F.col("sent_at")).alias("day"), "sent_to_email")
-             .where(_in_days(F.col("day"), scope))
-             .distinct())
+    sent = (invites.where(scope.local_window("sent_at"))
+            .select(F.col("referrer_internal_user_id").alias("user_id"),
+                    local_date(F.col("sent_at")).alias("day"), "sent_to_email"))
+    daily = scope.of_members(sent).where(_in_days(F.col("day"), scope)).distinct()
     return (scope.attach(daily)
             .groupBy(*scope.keys, "user_id", "promo_period")
             .agg(F.count_distinct("sent_to_email").cast("bigint").alias("num_referrals_sent"),

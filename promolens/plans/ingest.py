@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,74 +19,86 @@ log = logging.getLogger(__name__)
 AUDIENCE_COLUMNS = ["campaign", "target_name", "test_group", "file_path", "line_no", "identifier", "user_id"]
 
 
-def build_audience(campaign_files: DataFrame, user_accounts: DataFrame,
-                   settings: dict[str, CampaignSettings] | None = None,
-                   campaigns: list[str] | None = None) -> DataFrame:
-    """Every send-list row of every campaign folder with its test cell and
-    the matched user id (one row per matching account; null when none).
-    Rows without an identifier cell are dropped; repeated recipients stay.
-    Campaigns with no usable identifier give no rows."""
+class SendLists(NamedTuple):
+    """Send lists read once: their ``rows``, the identifier that each campaign
+    matches on (``choices``), and the ``audience`` resolved by it."""
+    rows: DataFrame
+    choices: DataFrame
+    audience: DataFrame
+
+
+def resolve_lists(campaign_files: DataFrame, user_accounts: DataFrame,
+                  settings: dict[str, CampaignSettings] | None = None,
+                  campaigns: list[str] | None = None) -> SendLists:
+    """Read and resolve the send lists of the given campaigns (all when
+    ``None``); other campaigns' folders are not read."""
     if settings is None:
         settings = load_settings(campaign_files)
     if campaigns is not None:
-        # read only the chosen campaigns' folders (a prefix filter the
-        # Parquet scan applies)
+        # a prefix filter the Parquet scan applies
         settings = {c: settings[c] for c in campaigns if c in settings}
         prefix = F.lit(False)
         for s in settings.values():
             prefix = prefix | F.col("file_path").startswith(s.folder + "/")
         campaign_files = campaign_files.where(prefix)
-    # written once: both the identifier choice and the resolution read them
+    # written once: the identifier choice, the resolution and the counts read them
     rows = materialize(scan_send_lists(campaign_files, settings), "send-rows")
     choices = choose_list_identifier(campaign_files, rows, settings)
     matrix = targets_frame(campaign_files.sparkSession, settings)
-    return resolve_identity(rows, choices, matrix, user_accounts).select(*AUDIENCE_COLUMNS)
+    return SendLists(rows, choices, resolve_identity(rows, choices, matrix, user_accounts).select(*AUDIENCE_COLUMNS))
+
+
+def build_audience(campaign_files: DataFrame, user_accounts: DataFrame,
+                   settings: dict[str, CampaignSettings] | None = None,
+                   campaigns: list[str] | None = None) -> DataFrame:
+    """Every send-list row of every campaign folder with its test cell and
+    the matched user id (one row per matching account; null when none).
+    Rows without an identifier cell are dropped; repeated recipients stay.
+    Campaigns with no usable identifier give no rows."""
+    return resolve_lists(campaign_files, user_accounts, settings, campaigns).audience
 
 
-def ingest_counts(campaign_files: DataFrame, audience: DataFrame,
-                  settings: dict[str, CampaignSettings] | None = None) -> DataFrame:
+def ingest_counts(campaign_files: DataFrame, lists: SendLists,
+                  settings: dict[str, CampaignSettings]) -> DataFrame:
     """Per campaign: list files, list rows, rows resolved to at least one
     user, unresolved rows and distinct audience users."""
-    if settings is None:
-        settings = load_settings(campaign_files)
     files = (assign_list_files(campaign_files, settings).where(F.col("target_name").isNotNull())
              .groupBy("campaign").agg(F.count(F.lit(1)).alias("list_files")))
-    per_row = (audience.groupBy("campaign", "file_path", "line_no")
-               .agg(F.bool_or(F.col("user_id").isNotNull()).alias("resolved")))
-    rows = per_row.groupBy("campaign").agg(F.count(F.lit(1)).alias("list_rows"),
-                                           F.count_if("resolved").alias("resolved_rows"))
-    users = audience.groupBy("campaign").agg(F.count_distinct("user_id").alias("audience_users"))
-    scanned = (scan_send_lists(campaign_files, settings).groupBy("campaign")
-               .agg(F.count(F.lit(1)).alias("scanned_rows")))
-    choices = choose_list_identifier(campaign_files, settings=settings)
-    out = (choices.select("campaign").join(files, "campaign", "left")
-           .join(scanned, "campaign", "left").join(rows, "campaign", "left").join(users, "campaign", "left"))
+    scanned = lists.rows.groupBy("campaign").agg(F.count(F.lit(1)).alias("list_rows"))
+    resolved = (lists.audience.where(F.col("user_id").isNotNull()).groupBy("campaign")
+                .agg(F.count_distinct("file_path", "line_no").alias("resolved_rows"),
+                     F.count_distinct("user_id").alias("audience_users")))
+    out = (lists.choices.select("campaign").join(files, "campaign", "left")
+           .join(scanned, "campaign", "left").join(resolved, "campaign", "left"))
     z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-    return out.select("campaign", z("list_files").alias("list_files"),
-                      z("scanned_rows").alias("list_rows"),
+    return out.select("campaign", z("list_files").alias("list_files"), z("list_rows").alias("list_rows"),
                       z("resolved_rows").alias("resolved_rows"),
-                      (z("scanned_rows") - z("resolved_rows")).alias("unresolved_rows"),
+                      (z("list_rows") - z("resolved_rows")).alias("unresolved_rows"),
                       z("audience_users").alias("audience_users"))
 
 
+def store_lists(spark: SparkSession, lists: SendLists, store: str, campaigns: list[str]) -> DataFrame:
+    """Write the audience of ``campaigns`` into the table at ``store``, in
+    place of what it held of them, and return the whole table.  Logs the files
+    and rows read of each campaign, and those without a usable identifier."""
+    replace_partitions(lists.audience, store, values=campaigns)
+    read = lists.rows.groupBy("campaign").agg(F.count_distinct("file_path").alias("files"), F.count(F.lit(1)).alias("rows"))
+    for r in lists.choices.join(read, "campaign", "left").orderBy("campaign").collect():
+        if r["identifier"] is None:
+            log.error("campaign %s has no usable identifier column; nothing ingested", r["campaign"])
+        else:
+            log.info("campaign %s: %d rows of %d files ingested", r["campaign"], r["rows"], r["files"])
+    return read_partitioned(spark, store, AUDIENCE_COLUMNS)
+
+
 def ingest_campaigns(spark: SparkSession, campaign_files: DataFrame, user_accounts: DataFrame,
                      store: str, campaigns: list[str] | None = None) -> DataFrame:
     """Resolve and store the audience of the given campaigns (all when
     ``None``), replacing only their partitions, and return the stored table.
-
-    Ids are resolved before the single write; campaigns without a usable
-    identifier are logged and left out.
-    """
+    A campaign whose lists have become empty loses its stored rows."""
     settings = load_settings(campaign_files)
-    audience = build_audience(campaign_files, user_accounts, settings)
-    choices = choose_list_identifier(campaign_files, settings=settings)
-    if campaigns is not None:
-        audience = audience.where(F.col("campaign").isin(campaigns))
-        choices = choices.where(F.col("campaign").isin(campaigns))
-    for r in choices.where(F.col("identifier").isNull()).collect():
-        log.error("campaign %s has no usable identifier column; nothing ingested", r["campaign"])
-    replace_partitions(audience, store)
-    return read_partitioned(spark, store, AUDIENCE_COLUMNS)
+    campaigns = sorted(settings) if campaigns is None else campaigns
+    return store_lists(spark, resolve_lists(campaign_files, user_accounts, settings, campaigns), store, campaigns)
 
 
 def refresh_audience(stored: DataFrame, fresh: DataFrame) -> DataFrame:

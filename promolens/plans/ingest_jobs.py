@@ -108,8 +108,8 @@ def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     """Files, rows and resolved rows per campaign."""
     wh = Warehouse(spark, root)
     settings = tp.load_settings(wh.campaign_files)
-    aud = ingest.build_audience(wh.campaign_files, wh.user_accounts, settings)
-    return ingest.ingest_counts(wh.campaign_files, aud, settings)
+    lists = ingest.resolve_lists(wh.campaign_files, wh.user_accounts, settings)
+    return ingest.ingest_counts(wh.campaign_files, lists, settings)
 
 
 def replace_campaign_audience(spark: SparkSession, root: str, campaign: str = DEFAULT_CAMPAIGN) -> DataFrame:
@@ -125,7 +125,7 @@ def append_audience_batch(spark: SparkSession, root: str, campaign: str = APPEND
     """Append a campaign's audience twice (the second time with columns in
     reverse order) to a new dataset; columns bind by name."""
     wh = Warehouse(spark, root)
-    batch = ingest.build_audience(wh.campaign_files, wh.user_accounts).where(F.col("campaign") == campaign)
+    batch = ingest.build_audience(wh.campaign_files, wh.user_accounts, campaigns=[campaign])
     path = scratch_path(spark, "audience-batches")
     sinks.append_dataset(batch, path)
     sinks.append_dataset(batch.select(*reversed(batch.columns)), path)

@@ -75,11 +75,16 @@ def measure(spark: SparkSession, wh: Warehouse, campaigns: list[str] | None = No
     audience = materialize(audience.where(F.col("campaign").isin([s.campaign for s in chosen])), "audience")
     offer_inputs = {}
     if plan.needs(spec.OFFER):
+        # only what the test cells name is read of all offers ever made
+        named = lambda path, field: sorted({getattr(t, field) for s in chosen if s.offer_path == path
+                                            for t in s.targets} - {None})
         paths = {s.offer_path for s in chosen}
         if "offer" in paths:
-            offer_inputs["offers"] = wh.marketing_offers
+            offer_inputs["offers"] = wh.marketing_offers.where(
+                F.col("offer_campaign_name").isin(named("offer", "offer_campaign_name")))
         if "discount" in paths:
-            offer_inputs.update(discounts=wh.discounts, grants=wh.user_discounts,
+            offer_inputs.update(discounts=wh.discounts.where(F.col("name").isin(named("discount", "discount_name"))),
+                                grants=wh.user_discounts,
                                 redemptions=wh.discount_redemptions)
     spine = materialize(m.campaign_spine(audience, matrix, periods, **offer_inputs), "spine")
     if not features:

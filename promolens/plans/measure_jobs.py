@@ -137,7 +137,7 @@ def filter_audience(spark: SparkSession, root: str, campaign: str = DEFAULT_CAMP
     wh = Warehouse(spark, root)
     settings = load_settings(wh.campaign_files, as_of)
     chosen = [settings[campaign]]
-    aud = build_audience(wh.campaign_files, wh.user_accounts, settings).where(F.col("campaign") == campaign)
+    aud = build_audience(wh.campaign_files, wh.user_accounts, settings, [campaign])
     return m.filter_audience(aud, m.matrix_frame(spark, chosen)).select("target_name", "user_id", "file_path", "line_no")
 
 

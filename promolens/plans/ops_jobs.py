@@ -175,8 +175,8 @@ def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     gift = (wh.gift_card_orders.groupBy(F.col("sender_internal_user_id").alias("user_id"))
             .agg(F.count_distinct("gift_card_order_id").alias("gift_cards")))
     last = (wh.membership_changes.groupBy("user_id")
-            .agg(feat.latest_change(F.col("change_type"), F.col("created_at")).alias("last"))
-            .select("user_id", feat.is_active(F.col("last.change_type")).alias("active")))
+            .agg(F.max(feat.change_rank(F.col("change_type"), F.col("created_at"))).alias("last"))
+            .select("user_id", feat.rank_is_active(F.col("last")).alias("active")))
     acc = wh.user_accounts.select(F.col("internal_user_id").alias("user_id"), "external_id")
     j = (acc.join(boxes, "user_id", "left").join(web, "user_id", "left")
          .join(app, acc["external_id"] == app["external_user_id"], "left")

@@ -7,22 +7,21 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from promolens import storage
 from promolens.operators import features as feat
 from promolens.operators import measure as m
 from promolens.operators import report as rep
 from promolens.operators.periods import PeriodSet
-from promolens.plans.ingest import AUDIENCE_COLUMNS, build_audience
+from promolens.plans.ingest import build_audience, resolve_lists, store_lists
 from promolens.plans.measure import measurable, measure, metrics_table
 from promolens.session import materialize, scratch_path
 from promolens.sources import sinks
-from promolens.sources.send_lists import choose_list_identifier
 from promolens.sources.tables import Warehouse
-from promolens.sources.templates import DEFAULT_AS_OF, load_settings
+from promolens.sources.templates import DEFAULT_AS_OF, CampaignSettings, load_settings
 
 log = logging.getLogger(__name__)
 DEFAULT_CAMPAIGN = "new_cust_welcome"
@@ -68,94 +67,76 @@ def write_report_csv(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS
 
 # -- restartable batch ----------------------------------------------------------------
 
-def _done(state: str, campaign: str) -> dict | None:
-    marker = os.path.join(state, "done", f"{campaign}.json")
-    if os.path.exists(marker):
-        with open(marker) as fh:
-            return json.load(fh)
-    return None
+def _marker(state: str, campaign: str) -> str:
+    return f"{state}/done/{campaign}.json"
 
 
-def _mark(state: str, campaign: str, info: dict) -> None:
-    d = os.path.join(state, "done")
-    os.makedirs(d, exist_ok=True)
-    tmp = os.path.join(d, f".{campaign}.json.tmp")
-    with open(tmp, "w") as fh:
-        json.dump(info, fh)
-    os.replace(tmp, os.path.join(d, f"{campaign}.json"))
-
-
-def run_batch(spark: SparkSession, root: str, state: str, as_of: dt.date = DEFAULT_AS_OF,
-              stop_after: int | None = None) -> DataFrame:
+def run_batch(spark: SparkSession, root: str, state: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Ingest, measure and report every campaign, restartably.
 
-    ``state`` is a shared folder holding the stored audience
-    (``audience/``, partitioned by campaign), the reports (``reports/``)
-    and one marker per finished campaign, written last.  A rerun skips
-    campaigns with a marker, so a stopped batch resumes without redoing or
-    duplicating work.  Pending campaigns are ingested in one write and
-    measured in one plan; if that fails, each campaign is retried alone so
-    one failure does not stop the others.  ``stop_after`` finishes at most
-    that many campaigns (to exercise a restart).
+    ``state`` is a shared folder holding the stored audience (``audience/``,
+    partitioned by campaign), the reports (``reports/``) and one marker per
+    finished campaign, written as soon as its report is.  A rerun skips
+    campaigns with a marker.  Pending campaigns are ingested in one write and
+    measured in one plan; if that fails, each is tried alone, so that one
+    failure does not stop the others.
+
+    Returns a row for every campaign.  ``status`` is ``ok``,
+    ``no_identifier``, or ``failed`` for those that the next run tries again.
     """
     wh = Warehouse(spark, root)
     settings = load_settings(wh.campaign_files, as_of)
-    choices = {r["campaign"]: r["identifier"] for r in
-               choose_list_identifier(wh.campaign_files, settings=settings).collect()}
-    todo = [c for c in sorted(settings) if _done(state, c) is None]
-    if stop_after is not None:
-        todo = todo[:stop_after]
-    for c in [c for c in todo if choices.get(c) is None]:
-        log.error("campaign %s has no usable identifier column", c)
-        _mark(state, c, {"audience_rows": 0, "report_rows": 0, "status": "no_identifier"})
-    todo = [c for c in todo if choices.get(c) is not None]
+    pending = lambda: [c for c in sorted(settings) if not storage.exists(spark, _marker(state, c))]
+    todo = pending()
     if todo:
         try:
             _run_campaigns(spark, wh, settings, todo, state, as_of)
         except Exception:
-            log.exception("batch of %d campaigns failed; retrying one by one", len(todo))
-            for c in todo:
+            log.exception("a batch of %d campaigns failed; trying each alone", len(todo))
+            for c in pending():
                 try:
                     _run_campaigns(spark, wh, settings, [c], state, as_of)
                 except Exception:
-                    log.exception("campaign %s failed; it will be retried on the next run", c)
+                    log.exception("campaign %s failed; the next run tries it again", c)
     rows = []
     for c in sorted(settings):
-        info = _done(state, c)
-        if info is not None:
-            rows.append((c, int(info["audience_rows"]), int(info["report_rows"]), info["status"]))
+        info = json.loads(storage.read_text(spark, _marker(state, c)) or '{"status": "failed"}')
+        rows.append((c, info.get("audience_rows", 0), info.get("report_rows", 0), info["status"]))
     return spark.createDataFrame(rows, "campaign string, audience_rows bigint, report_rows bigint, status string")
 
 
-def _run_campaigns(spark, wh, settings, campaigns, state, as_of) -> None:
-    audience_path = os.path.join(state, "audience")
-    aud = build_audience(wh.campaign_files, wh.user_accounts, settings).where(F.col("campaign").isin(campaigns))
-    sinks.replace_partitions(aud, audience_path)
-    stored = sinks.read_partitioned(spark, audience_path, AUDIENCE_COLUMNS).where(F.col("campaign").isin(campaigns))
-    audience_rows = {r["campaign"]: r["n"] for r in
-                     stored.groupBy("campaign").agg(F.count(F.lit(1)).alias("n")).collect()}
-    measured = [c for c in campaigns if c in {s.campaign for s in measurable(settings, campaigns)}]
+def _run_campaigns(spark: SparkSession, wh: Warehouse, settings: dict[str, CampaignSettings], campaigns: list[str],
+                   state: str, as_of: dt.date) -> None:
+    """Store, measure and report these campaigns and mark each when it is
+    done.  A report that can't be written leaves only its campaign unmarked."""
+    lists = resolve_lists(wh.campaign_files, wh.user_accounts, settings, campaigns)
+    stored = store_lists(spark, lists, f"{state}/audience", campaigns).where(F.col("campaign").isin(campaigns))
+    audience_rows = {r["campaign"]: r["count"] for r in stored.groupBy("campaign").count().collect()}
+    unnamed = {r["campaign"] for r in lists.choices.where(F.col("identifier").isNull()).collect()}
+    measured = {s.campaign: s for s in measurable(settings, [c for c in campaigns if c not in unnamed])}
     report_rows: dict[str, int] = {}
     if measured:
-        run = measure(spark, wh, measured, as_of, audience=stored)
+        run = measure(spark, wh, list(measured), as_of, audience=stored)
         cells = materialize(report_long(spark, run), "report-cells")
-        write_reports(cells, run.settings, os.path.join(state, "reports"))
-        report_rows = {r["campaign"]: r["n"] for r in
-                       cells.select("campaign", "target_name", "responder").distinct()
-                       .groupBy("campaign").agg(F.count(F.lit(1)).alias("n")).collect()}
+        report_rows = {r["campaign"]: r["count"] for r in
+                       cells.select("campaign", "target_name", "responder").distinct().groupBy("campaign").count().collect()}
     for c in campaigns:
-        _mark(state, c, {"audience_rows": int(audience_rows.get(c, 0)),
-                         "report_rows": int(report_rows.get(c, 0)), "status": "ok"})
+        try:
+            if c in measured:
+                write_reports(cells, [measured[c]], f"{state}/reports")
+        except Exception:
+            log.exception("the report of campaign %s could not be written; the next run tries again", c)
+            continue
+        storage.write_text(spark, _marker(state, c), json.dumps({
+            "audience_rows": audience_rows.get(c, 0), "report_rows": report_rows.get(c, 0),
+            "status": "no_identifier" if c in unnamed else "ok"}))
 
 
 def campaign_batch_reports(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
                            state: str | None = None) -> DataFrame:
     """The batch over all campaigns: per campaign its audience rows, report
     rows and status."""
-    state = state or scratch_path(spark, "batch")
-    if "://" in state and state.startswith("file:"):
-        state = state[len("file:"):]
-    return run_batch(spark, root, state, as_of)
+    return run_batch(spark, root, state or scratch_path(spark, "batch"), as_of)
 
 
 # -- day by day and pre-period -------------------------------------------------------
@@ -206,7 +187,7 @@ def campaign_holdout_balance(spark: SparkSession, root: str, campaign: str = DEF
     settings = load_settings(wh.campaign_files, as_of)
     s = settings[campaign]
     matrix = m.matrix_frame(spark, [s])
-    aud = build_audience(wh.campaign_files, wh.user_accounts, settings).where(F.col("campaign") == campaign)
+    aud = build_audience(wh.campaign_files, wh.user_accounts, settings, [campaign])
     members = m.filter_audience(aud, matrix).select("campaign", "target_name", "user_id").distinct()
     lo, hi = s.start_date - dt.timedelta(days=days_before), s.start_date - dt.timedelta(days=1)
     boxes = (feat.valid_boxes(wh.order_boxes, lo, hi)

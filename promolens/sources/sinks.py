@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
-import glob
-import logging
-import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from promolens import storage
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str = "campaign") -> None:
+def replace_partitions(df: DataFrame, path: str, partition_col: str = "campaign", values: Sequence[str] = ()) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the
-    partitions present in ``df``.  Dynamic partition overwrite stages the new
+    partitions present in ``df`` and those of ``values``.  Each of these also
+    gets a blank row, which readers leave out, so that a partition without new
+    rows is replaced as well.  Dynamic partition overwrite stages the new
     files and swaps them in at commit, so a failed write leaves the earlier
     rows readable and a rerun leaves the table unchanged."""
+    if values:
+        blank = df.sparkSession.createDataFrame([(v,) for v in values], f"{partition_col} string")
+        df = df.unionByName(blank, allowMissingColumns=True)
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col)
      .parquet(path))
 
 
-def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str, columns: list[str], partition_col: str = "campaign") -> DataFrame:
     """Read a table written by :func:`replace_partitions`, columns in order."""
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.parquet(path).select(*columns).dropna("all", subset=[c for c in columns if c != partition_col])
 
 
 def append_dataset(df: DataFrame, path: str) -> None:
@@ -62,6 +65,5 @@ def write_single_csv(df: DataFrame, folder: str) -> str:
     and return the file's path.  The frame is a report (a few rows per test
     cell), so one task writes it."""
     df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    parts = sorted(glob.glob(os.path.join(local, "part-*.csv")))
-    return parts[0] if parts else folder
+    parts = [n for n in storage.names(df.sparkSession, folder) if n.startswith("part-")]
+    return f"{folder}/{parts[0]}" if parts else folder

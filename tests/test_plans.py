@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from promolens.plans import ingest, ingest_jobs, measure_jobs, report_jobs
 from promolens.session import scratch_path
+from promolens.sources import sinks
 from promolens.sources.tables import Warehouse
+from promolens.sources.templates import load_settings
 
 from compare import rows_of
 
@@ -63,19 +65,37 @@ def test_multi_campaign_equals_single_runs(spark, root):
         assert rows_of(part) == rows_of(single)
 
 
-def test_batch_restart_equals_single_run(spark, root):
-    state_a = scratch_path(spark, "test-batch-a")
-    state_b = scratch_path(spark, "test-batch-b")
-    once = report_jobs.run_batch(spark, root, state_a).toPandas()
-    report_jobs.run_batch(spark, root, state_b, stop_after=4)
-    resumed = report_jobs.run_batch(spark, root, state_b).toPandas()
-    assert rows_of(once) == rows_of(resumed)
-    assert len(once) == 12
-    for c in once["campaign"]:
-        a = sorted(os.listdir(os.path.join(state_a, "reports", c)))
-        csv = [f for f in a if f.endswith(".csv")]
-        with open(os.path.join(state_a, "reports", c, csv[0])) as fa:
-            ta = fa.read()
-        b = [f for f in os.listdir(os.path.join(state_b, "reports", c)) if f.endswith(".csv")]
-        with open(os.path.join(state_b, "reports", c, b[0])) as fb:
-            assert fb.read() == ta
+def test_emptied_campaign_loses_its_stored_rows(spark, root, audience):
+    wh = Warehouse(spark, root)
+    store = scratch_path(spark, "test-audience")
+    chosen = ["new_cust_welcome", "unskip_2410"]
+    ingest.ingest_campaigns(spark, wh.campaign_files, wh.user_accounts, store, chosen)
+    folder = load_settings(wh.campaign_files)["unskip_2410"].folder
+    headers_only = wh.campaign_files.where(~F.col("file_path").startswith(folder) | F.col("file_path").contains("template") | (F.col("line_no") == 1))
+    left = ingest.ingest_campaigns(spark, headers_only, wh.user_accounts, store, ["unskip_2410"]).toPandas()
+    assert rows_of(left) == rows_of(audience[audience["campaign"] == "new_cust_welcome"])
+
+
+def test_batch_goes_on_after_a_failure_and_restarts_there(spark, root, monkeypatch):
+    state = scratch_path(spark, "test-batch")
+    write = sinks.write_single_csv
+
+    def fail_once(df, folder):
+        if folder.endswith("/unskip_2410"):
+            raise OSError("made up for the test")
+        return write(df, folder)
+
+    def reports():
+        return {c: [(f, open(os.path.join(state, "reports", c, f)).read()) for f in os.listdir(os.path.join(state, "reports", c))
+                    if f.endswith(".csv")] for c in os.listdir(os.path.join(state, "reports"))}
+    monkeypatch.setattr(sinks, "write_single_csv", fail_once)
+    first = {r["campaign"]: r for r in report_jobs.run_batch(spark, root, state).collect()}
+    assert len(first) == 12 and [c for c, r in first.items() if r["status"] == "failed"] == ["unskip_2410"]
+    written = reports()
+    monkeypatch.undo()
+    second = {r["campaign"]: r for r in report_jobs.run_batch(spark, root, state).collect()}
+    assert {r["status"] for r in second.values()} <= {"ok", "no_identifier"} and second["unskip_2410"]["report_rows"] > 0
+    assert all(second[c] == r for c, r in first.items() if c != "unskip_2410")
+    # file names are new for each write, so equal names mean untouched files
+    again = reports()
+    assert again.pop("unskip_2410") and again == written
