@@ -15,6 +15,7 @@ from promolens import storage
 from promolens.operators import features as feat
 from promolens.operators import measure as m
 from promolens.operators import report as rep
+from promolens.operators.attribution import credit_boxes
 from promolens.operators.periods import PeriodSet
 from promolens.plans.ingest import build_audience, resolve_lists, store_lists
 from promolens.plans.measure import measurable, measure, metrics_table
@@ -202,3 +203,16 @@ def campaign_holdout_balance(spark: SparkSession, root: str, campaign: str = DEF
                  (F.coalesce(F.sum("pre_gov"), F.lit(0)).cast("double") / F.count(F.lit(1))).alias("pre_gov_per_member"),
                  (F.count_if(F.coalesce(F.col("active_at_end"), F.lit(False))) / F.count(F.lit(1))).alias("active_share"))
             .withColumn("members", F.col("members").cast("bigint")))
+
+
+def campaign_revenue_attribution(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Boxes and revenue credited to at most one campaign each, among those
+    that sent their user a message."""
+    wh = Warehouse(spark, root)
+    settings = load_settings(wh.campaign_files, as_of)
+    matrix = m.matrix_frame(spark, settings.values())
+    audience = build_audience(wh.campaign_files, wh.user_accounts, settings)
+    written_to = m.filter_audience(audience, matrix.where(F.col("creative_template_name").isNotNull()))
+    boxes = wh.order_boxes.where(feat.counts_as_ordered(F.col("status"), F.col("delivery_schedule_type")))
+    windows = {c: (s.start_date, max(p[3] for p in s.periods)) if s.periods else None for c, s in settings.items()}
+    return credit_boxes(boxes.withColumnRenamed("internal_user_id", "user_id"), written_to, windows)
