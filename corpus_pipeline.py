@@ -23,8 +23,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def join_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps one document of each group of near-equal ones."""
-    return set_join.one_of_each(docs)
+    """Keeps one document of each group of near-equal ones: those that share
+    80 % of their 5-word passages."""
+    return set_join.one_of_each(docs, percent=80, n=5)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

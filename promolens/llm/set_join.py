@@ -249,8 +249,9 @@ def components(documents: DataFrame, percent: int = PERCENT, n: int = WORDS) ->
     return index.join(named, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def one_of_each(documents: DataFrame) -> DataFrame:
+def one_of_each(documents: DataFrame, percent: int = PERCENT, n: int = WORDS) -> DataFrame:
     """The rows of ``documents`` but for those linked, directly or through
-    others, with a document of a smaller doc_id."""
-    kept = components(documents).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    others, with a document of a smaller doc_id; ``components`` tells what
+    ``percent`` and ``n`` mean."""
+    kept = components(documents, percent, n).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from promolens.llm import set_join
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -54,6 +55,17 @@ def test_group_of_near_copies_in_any_number_of_parts(spark, monkeypatch, part_gr
     assert found(set_join.components(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))) == expected(texts)
 
 
+def test_training_data_keeps_one_of_two_texts_that_share_five_sixths(spark):
+    # made-up texts: the first two share 100 of their 120 different passages of 5 words
+    base = [f"w{i}" for i in range(104)]
+    texts = {1: [*base, *(f"x{i}" for i in range(10))], 2: [*(f"y{i}" for i in range(10)), *base], 3: [f"z{i}" for i in range(104)]}
+    sets = {i: {tuple(t[k:k + 5]) for k in range(len(t) - 4)} for i, t in texts.items()}
+    assert round(len(sets[1] & sets[2]) / len(sets[1] | sets[2]), 2) == 0.83
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.join_near_duplicates(spark, docs, "").collect()} == {1, 3}
+    assert set_join.one_of_each(docs).count() == 3
+
+
 def test_empty_table(spark):
     assert set_join.components(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     assert set_join.one_of_each(spark.createDataFrame([], "doc_id long, text string")).columns == ["doc_id", "text"]
