@@ -34,8 +34,8 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Takes words of each source up to its target: a row for each pass over a
-    document, with the words taken."""
+    """Takes words of each source up to its target: a row for each passage that
+    a pass takes of a document."""
     return mixing.mixed_texts(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

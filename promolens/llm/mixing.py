@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from promolens.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]"
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 4096
 WEIGHTS = (1.0, 2.0, 3.0)
@@ -157,16 +158,26 @@ def taken_words(documents: DataFrame) -> DataFrame:
 
 
 def mixed_texts(documents: DataFrame) -> DataFrame:
-    """The mix as documents: for each pass that takes words of a document, a
-    row with all its columns and as ``text`` the words taken, in their order.
-    A document that a pass takes whole keeps its text as it was."""
+    """The mix as documents: for each pass, a row for every passage that it
+    takes of a document, with all the document's columns.
+
+    A passage is as long as the words taken follow each other.  It is cut
+    from the text as it stands there, with the white space between its words
+    and after them; a document that a pass takes whole keeps its text as it was.
+    """
     pieces, sizes, _ = mix(documents)
-    runs = (pieces.groupBy("doc_id", "pass").agg(F.sum("words").alias("kept"), F.sort_array(F.collect_list(F.struct("start", "words"))).alias("runs"))
-            .join(sizes.select("doc_id", "size"), "doc_id").select(F.col("doc_id").alias("d"), "kept", "runs", "size"))
+    taken = pieces.groupBy("doc_id", "pass").agg(F.sort_array(F.collect_list(F.struct("start", (F.col("start") + F.col("words")).alias("end")))).alias("taken"))
+    # Where a piece doesn't follow the one before it, a passage ends and another starts.
+    starts = F.filter("taken", lambda p, i: F.coalesce(F.get("taken", i - 1)["end"] != p["start"], F.lit(True)))
+    ends = F.filter("taken", lambda p, i: F.coalesce(F.get("taken", i + 1)["start"] != p["end"], F.lit(True)))
+    runs = (taken.select("doc_id", F.arrays_zip(starts["start"].alias("start"), ends["end"].alias("end")).alias("runs"))
+            .join(sizes.select("doc_id", "size"), "doc_id").select(F.col("doc_id").alias("d"), "runs", "size"))
     found = documents.select(F.struct("*").alias("document")).join(runs, F.col("document.doc_id") == F.col("d"))
-    own = F.regexp_extract_all("document.text", F.lit(f"({WORD})"))
-    piece = lambda words: F.flatten(F.transform("runs", lambda r: F.slice(words, r["start"].cast("int") + 1, r["words"].cast("int"))))
+    own = F.regexp_extract_all("document.text", F.lit(f"({SPACE}*{WORD}{SPACE}*)"))
+    cut = lambda words: F.transform("runs", lambda r: F.array_join(
+        F.slice(words, r["start"].cast("int") + 1, (r["end"] - r["start"]).cast("int")), ""))
+    whole = (F.size("runs") == 1) & (F.col("runs")[0]["end"] - F.col("runs")[0]["start"] == F.col("size"))
     # Inside an array of one, the words are found once, not for each run.
-    cut = F.array_join(F.transform(F.array(own), piece)[0], " ")
-    text = F.when(F.col("kept") == F.col("size"), F.col("document.text")).otherwise(cut)
-    return found.select(*[text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns])
+    texts = F.when(whole, F.array("document.text")).otherwise(F.transform(F.array(own), cut)[0])
+    others = [F.col("document")[c].alias(c) for c in documents.columns if c != "text"]
+    return found.select(*others, F.explode(texts).alias("text")).select(*documents.columns)

@@ -45,5 +45,18 @@ def test_odd_documents(odd_documents, odd_rows):
     assert taken == {r["doc_id"]: r["taken"] for r in rows if r["taken"]}
 
 
+def test_passages_stand_in_their_documents_as_they_are(spark):
+    # made-up texts with line breaks; a pass takes only part of the first source
+    text = {i: "".join(f"w{i}-{k}" + ("\n\n" if k % 7 == 0 else "  ") for k in range(1000)) for i in range(6)}
+    rows = [(i, t, "a" if i < 4 else "b") for i, t in text.items()]
+    got = mixing.mixed_texts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r["text"] in text[r["doc_id"]] for r in got)
+    part = [r for r in got if r["source"] == "a"]
+    assert 4 < len(part) and sum(len(r["text"].split()) for r in part) < 3000
+    # no passage ends where another of the same pass goes on
+    edges = [(r["doc_id"], text[r["doc_id"]].index(r["text"]), len(r["text"])) for r in part]
+    assert not {(d, at + n) for d, at, n in edges} & {(d, at) for d, at, _ in edges}
+
+
 def test_empty_table(spark):
     assert mixing.taken_words(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
