@@ -17,9 +17,11 @@ from promolens.sources.tables import read_table
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents without any letters, and sets ``lang`` of the rest to the
-    language they are written in."""
-    found = language.identify(docs, language.learn(docs), tuple(docs.columns))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    language they are written in.  If no document has a language to learn
+    from, ``lang`` stays as it was."""
+    found = language.identify(docs.where(F.col("text").rlike(r"\p{L}")), language.learn(docs), tuple(docs.columns))
+    known = F.when(F.col("lang_pred") != language.UNKNOWN, F.col("lang_pred")).otherwise(F.col("lang"))
+    return found.withColumn("lang", known).select(*docs.columns)
 
 
 def join_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
