@@ -112,6 +112,9 @@ def settle(sorted_anchors: DataFrame) -> DataFrame:
             if len(batch):
                 rows = pa.Table.from_batches([batch]).select(columns)
                 rows = pa.concat_tables([waiting, rows]) if waiting else rows
+                # A row that repeats has the same places again, which are no other strings.
+                own = [rows.column(c).to_numpy() for c in columns]
+                rows = rows.filter(pa.array(np.concatenate([[True], np.any([c[1:] != c[:-1] for c in own], axis=0)])))
                 yield from tell(rows, len(rows) - 1)
                 waiting = rows.slice(len(rows) - 1)
         if waiting:
@@ -241,7 +244,8 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
     ends exclusive.  A string is repeated if the same bytes start earlier, in a
     document with a smaller doc_id or in the same one; strings never cross
     documents and are judged on the input.  Null counts as empty; texts
-    shorter than ``LENGTH`` bytes stay whole; doc_id is an integer.
+    shorter than ``LENGTH`` bytes stay whole; doc_id is an integer.  It names
+    one text: rows that repeat both are one document, and each has its result.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     spans = repeated_spans(documents).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
