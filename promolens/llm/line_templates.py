@@ -19,6 +19,9 @@ from promolens.session import materialize
 LEADING = 3
 LEAST_TOKENS = 3
 LEAST_DOCUMENTS = 5
+# Lines of so many tokens are hardly alike by chance, and recur from two documents on.
+LONG_TOKENS = 50
+LEAST_DOCUMENTS_LONG = 2
 # A template must keep this share of constants; lines that have little more
 # than their first words in common are no copies of one another.
 LEAST_CONSTANT = 0.6
@@ -27,46 +30,53 @@ SPACE = r"[ \t\r\f\x0B]+"
 
 
 def lines(documents: DataFrame) -> DataFrame:
-    """``doc_id, nth, line, leaf`` of each line with enough tokens.  Tokens
+    """``doc_id, nth, line, long, leaf`` of each line with enough tokens.  Tokens
     with a digit count as variable already on the way to the leaf."""
     split = documents.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("nth", "line"))
     count = F.regexp_count("line", F.lit(r"[^ \t\r\f\x0B]+"))
     first = F.slice(F.split(F.ltrim(F.regexp_replace(F.substring("line", 1, 400), r"[\t\r\f\x0B]", " ")), SPACE, LEADING + 1), 1, LEADING)
     masked = F.transform(first, lambda t: F.when(t.rlike("[0-9]"), F.lit(ANY)).otherwise(t))
     return split.withColumn("count", count).where(F.col("count") >= LEAST_TOKENS).select(
-        "doc_id", "nth", "line", F.xxhash64("count", masked).alias("leaf"))
+        "doc_id", "nth", "line", (F.col("count") >= LONG_TOKENS).alias("long"), F.xxhash64("count", masked).alias("leaf"))
 
 
-def in_documents(rows: DataFrame, *key: str, least: int) -> DataFrame:
+def in_documents(rows: DataFrame, *key: str, least: Column) -> DataFrame:
     """The keys that stand in at least so many documents."""
     return (rows.select(*key, "doc_id").distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("documents"))
             .where(F.col("documents") >= least).select(*key))
 
 
 def templates(recurring: DataFrame) -> DataFrame:
-    """``leaf, id, template`` of each distinct line of ``recurring (doc_id,
-    leaf, line)``, if constants make up enough of it; ``id`` is the line's hash."""
-    own = (recurring.select("leaf", "line", "doc_id").distinct().groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("documents"))
-           .select("leaf", F.xxhash64("line").alias("id"), "documents", F.posexplode(F.split(F.trim("line"), SPACE)).alias("at", "token")))
+    """``leaf, id, least, template`` of each distinct line of ``recurring
+    (doc_id, leaf, long, line)``, if constants make up enough of it; ``id`` is
+    the line's hash.  Constants recur in ``least`` documents; a long line has a
+    template for either number, so that a few equal fields don't part it from
+    the lines it recurs with."""
+    own = (recurring.select("leaf", "long", "line", "doc_id").distinct().groupBy("leaf", "long", "line").agg(F.count(F.lit(1)).alias("documents"))
+           .select("leaf", "long", F.xxhash64("line").alias("id"), "documents", F.posexplode(F.split(F.trim("line"), SPACE)).alias("at", "token")))
     own = materialize(own, "template-tokens")
     held = own.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("times"))
-    fields = own.join(held, ["leaf", "at", "token"]).select(
-        "leaf", "id", "at", F.when(F.col("times") >= LEAST_DOCUMENTS, F.col("token")).alias("token"))
-    whole = fields.groupBy("leaf", "id").agg(
+    usual, either = F.array(F.lit(LEAST_DOCUMENTS)), F.array(F.lit(LEAST_DOCUMENTS), F.lit(LEAST_DOCUMENTS_LONG))
+    fields = own.join(held, ["leaf", "at", "token"]).withColumn("least", F.explode(F.when(F.col("long"), either).otherwise(usual))).select(
+        "leaf", "id", "least", "at", F.when(F.col("times") >= F.col("least"), F.col("token")).alias("token"))
+    whole = fields.groupBy("leaf", "id", "least").agg(
         (F.count("token") / F.count(F.lit(1))).alias("constant"),
         F.array_sort(F.collect_list(F.struct("at", F.coalesce("token", F.lit(ANY)).alias("token")))).alias("fields"))
     return whole.where(F.col("constant") >= LEAST_CONSTANT).select(
-        "leaf", "id", F.array_join(F.col("fields.token"), " ").alias("template"))
+        "leaf", "id", "least", F.array_join(F.col("fields.token"), " ").alias("template"))
 
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id, nth, template`` of each line to drop."""
+    """``doc_id, nth, template`` of each line to drop; a long line can have two
+    templates."""
     every = lines(documents)
-    leaves = materialize(in_documents(every, "leaf", least=LEAST_DOCUMENTS), "template-leaves")
-    recurring = materialize(every.join(leaves, "leaf", "left_semi"), "template-lines")
+    least = F.when(F.col("long"), LEAST_DOCUMENTS_LONG).otherwise(LEAST_DOCUMENTS)
+    leaves = materialize(in_documents(every, "leaf", "long", least=least), "template-leaves")
+    recurring = materialize(every.join(leaves, ["leaf", "long"], "left_semi"), "template-lines")
     found = materialize(recurring.select("doc_id", "nth", "leaf", F.xxhash64("line").alias("id"))
-                        .join(templates(recurring), ["leaf", "id"]).select("doc_id", "nth", "leaf", "template"), "line-templates")
-    return found.join(in_documents(found, "leaf", "template", least=LEAST_DOCUMENTS), ["leaf", "template"], "left_semi").select(
+                        .join(templates(recurring), ["leaf", "id"]).select("doc_id", "nth", "leaf", "least", "template"), "line-templates")
+    key = ["leaf", "least", "template"]
+    return found.join(in_documents(found, *key, least=F.col("least")), key, "left_semi").select(
         "doc_id", "nth", "template")
 
 
@@ -75,6 +85,8 @@ def drop_recurring(documents: DataFrame) -> DataFrame:
     (doc_id, text)``, the text without lines of recurring templates.
 
     Lines with fewer than ``LEAST_TOKENS`` tokens say too little and stay.
+    Recurring lines are dropped wherever they stand, so copies of whole
+    documents lose their long lines too: join near duplicates first.
     Null stays null, with no lines; a template that recurs within one document
     only stays; other columns are ignored.
     """
