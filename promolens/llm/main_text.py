@@ -34,6 +34,10 @@ PARAGRAPHS = frozenset("p pre td blockquote li dd div section article main body
 BOILERPLATE = re.compile(r"""(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|
     foot(er)?|header|masthead|menu|modal|nav(bar|igation)?|newsletter|notices?|pagination|popup|promo(ted|tion)?|
     related|replies|share|sharing|side-?bar|social|sponsor(ed)?|subscribe|toolbar|widget)(?![a-z])""", re.X | re.I)
+# Of these, the ones whose texts can be longer than the article, or articles themselves.
+OTHER_TEXTS = re.compile(r"(?<![a-z])(comments?|comment-?list|disqus|related|replies)(?![a-z])", re.I)
+# Elements that may stand in a page's head; any other ends it.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(?P<close>/?)(?P<name>[a-z][^\s/>]*)
     (?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>)""", re.X | re.I | re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
@@ -42,10 +46,10 @@ RAW = frozenset("script style textarea title iframe noembed noframes".split())
 
 
 class Element:
-    __slots__ = ("name", "parent", "children", "score", "dropped")
+    __slots__ = ("name", "parent", "children", "score", "dropped", "marks")
 
-    def __init__(self, name: str, parent: Element | None, dropped: bool = False):
-        self.name, self.parent, self.dropped = name, parent, dropped
+    def __init__(self, name: str, parent: Element | None, dropped: bool = False, marks: str = ""):
+        self.name, self.parent, self.dropped, self.marks = name, parent, dropped, marks
         self.children: list[Element | str] = []
         self.score = 0.0
 
@@ -65,13 +69,16 @@ def parse(page: str) -> Element:
         if tag["close"]:
             at = leave(at, {name})
             continue
+        if name not in IN_HEAD:
+            at = leave(at, {"head"}, ("noscript", "template"))
         if name in CLOSE_P:
             at = leave(at, {"p"}, ("table", "td", "th", "button", "object"))
         if name in CLOSE_SAME:
             at = leave(at, CLOSE_SAME[name], ("ul", "ol", "dl", "table", "select"))
         if name in ("html", "body") and at is root:
             continue
-        new = Element(name, at, name in SKIPPED or surrounds(name, tag["attributes"]))
+        hidden, marks = surrounds(name, tag["attributes"])
+        new = Element(name, at, name in SKIPPED or hidden, marks)
         at.children.append(new)
         if name in RAW:
             closed = re.compile(f"</{name}[^>]*>", re.I).search(page, end)
@@ -79,20 +86,70 @@ def parse(page: str) -> Element:
         elif name not in VOID:
             at = new
     at.children.append(unescape(page[end:]))
+    drop_surroundings(root)
     return root
 
 
-def surrounds(name: str, attributes: str) -> bool:
-    """Whether an element's attributes tell that it is hidden, or no part of
-    an article."""
-    if not attributes or name in ("article", "main"):
-        return False
-    for m in ATTRIBUTE.finditer(attributes):
-        key, value = m[1].lower(), m[2] or m[3] or m[4] or ""
-        if key == "hidden" or key == "aria-hidden" and value == "true" \
-                or key in ("class", "id", "role") and BOILERPLATE.search(value):
-            return True
-    return False
+def surrounds(name: str, attributes: str) -> tuple[bool, str]:
+    """Whether an element's attributes hide it, and those of its classes, id
+    and role that mark what is no part of an article."""
+    marks = []
+    if attributes and name not in ("article", "main"):
+        for m in ATTRIBUTE.finditer(attributes):
+            key, value = m[1].lower(), m[2] or m[3] or m[4] or ""
+            if key == "hidden" or key == "aria-hidden" and value == "true":
+                return True, ""
+            if key in ("class", "id", "role") and BOILERPLATE.search(value):
+                marks.append(value)
+    return False, " ".join(marks)
+
+
+def drop_surroundings(root: Element) -> None:
+    """Drops the elements whose marks tell that they surround the article, but
+    not the containers that hold it and are only named after their layout.
+
+    A container holds the page's only articles, or most of its text outside
+    links.  Comments and related articles can do so too; they stay only if
+    there is hardly any other text.
+    """
+    order, todo = [], [root]
+    while todo:
+        node = todo.pop()
+        if not node.dropped:
+            order.append(node)
+            todo += [c for c in reversed(node.children) if isinstance(c, Element)]
+    if not any(n.marks for n in order):
+        return
+    # Text and articles below each element: all, and those outside marked elements below it.
+    held: dict[int, tuple[int, int, int, int]] = {}
+    for node in reversed(order):
+        text = 0 if node.name == "a" else sum(len(c.strip()) for c in node.children if isinstance(c, str))
+        articles = int(node.name in ("article", "main"))
+        sums = [text, articles, text, articles]
+        for c in node.children:
+            if isinstance(c, Element) and id(c) in held:
+                below = held[id(c)]
+                sums[0] += below[0]
+                sums[1] += below[1]
+                if not c.marks:
+                    sums[2] += below[2]
+                    sums[3] += below[3]
+        held[id(node)] = tuple(sums)
+    total, _, text, articles = held[id(root)]
+    todo = [root]
+    while todo:
+        node = todo.pop()
+        if node.marks:
+            own = held[id(node)]
+            if OTHER_TEXTS.search(node.marks):
+                holds = text <= 80 and 2 * own[0] > total
+            else:
+                holds = not articles and (own[1] > 0 or 2 * own[0] > total)
+            if not holds:
+                node.dropped = True
+                continue
+            text, articles = text + own[2], articles + own[3]
+        todo += [c for c in reversed(node.children) if isinstance(c, Element) and id(c) in held]
 
 
 def leave(at: Element, names: set[str], within: tuple[str, ...] = ()) -> Element:
