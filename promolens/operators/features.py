@@ -317,12 +317,12 @@ def offer_redemption(offers: DataFrame) -> DataFrame:
 
 
 def discount_redemption(discounts: DataFrame, grants: DataFrame, redemptions: DataFrame) -> DataFrame:
-    """Users who redeemed a discount granted to them, by discount name: the
-    redemption must name the grant's id and come from the granted user."""
+    """Users who redeemed a discount granted to them, by discount name, and when
+    first: the redemption must name the grant's id and come from the granted user."""
     g = grants.join(discounts.select(F.col("id").alias("discount_id"), F.col("name").alias("discount_name")),
                     "discount_id").select(F.col("id").alias("grant_id"), "user_id", "discount_name")
     r = redemptions.select("redemption_id", F.col("internal_user_id").alias("user_id"),
-                           F.col("discount_or_promo_id").alias("grant_id"))
+                           F.col("discount_or_promo_id").alias("grant_id"), "redeemed_at")
     return (g.join(r, ["grant_id", "user_id"])
             .groupBy("user_id", "discount_name")
-            .agg(F.count_distinct("redemption_id").cast("bigint").alias("redemptions")))
+            .agg(F.count_distinct("redemption_id").cast("bigint").alias("redemptions"), F.min("redeemed_at").alias("first_redeemed_at")))

@@ -62,6 +62,12 @@ class FeaturePlan:
                 fams.add(fam)
         return cls(frozenset(fams), *_box_params(settings, with_actions=True))
 
+    @classmethod
+    def for_actions(cls, settings: Iterable[CampaignSettings]) -> "FeaturePlan":
+        """Only what the responder actions need."""
+        settings = [dataclasses.replace(s, kpis=(), ordered_nth_box=(), ordered_ds=None) for s in settings]
+        return cls.for_kpis(settings)
+
     def needs(self, family: str) -> bool:
         return family in self.families
 
@@ -120,7 +126,8 @@ def filter_audience(audience: DataFrame, matrix: DataFrame) -> DataFrame:
 def campaign_spine(audience: DataFrame, matrix: DataFrame, periods: PeriodSet,
                    offers: DataFrame | None = None, discounts: DataFrame | None = None,
                    grants: DataFrame | None = None, redemptions: DataFrame | None = None) -> DataFrame:
-    """Each member once per target and period, with ``offer_redeemed``.
+    """Each member once per target and period, with ``offer_redeemed`` and the
+    time of the first redemption, ``redeemed_at``.
 
     A campaign whose matrix names an offer campaign checks offer redemptions
     on the target's offer campaign and discount; otherwise, if it names a
@@ -131,30 +138,30 @@ def campaign_spine(audience: DataFrame, matrix: DataFrame, periods: PeriodSet,
                .select("campaign", "target_name", "user_id").distinct()
                .join(matrix.select("campaign", "target_name", "offer_path", "offer_campaign_name", "discount_name"),
                      ["campaign", "target_name"]))
-    flag = F.lit(False)
+    redeemed = F.lit(None).cast("timestamp_ntz")
     if offers is not None:
         o = (feat.offer_redemption(offers)
              .select(F.col("user_id").alias("_o_user"), F.col("offer_campaign_name").alias("_o_oc"),
-                     F.col("discount_name").alias("_o_dn"), F.lit(True).alias("_o_flag")))
+                     F.col("discount_name").alias("_o_dn"), F.col("first_redeemed_at").alias("_o_at")))
         members = members.join(o, (F.col("offer_path") == "offer") & (F.col("user_id") == F.col("_o_user"))
                                & (F.col("offer_campaign_name") == F.col("_o_oc"))
                                & (F.col("discount_name") == F.col("_o_dn")), "left")
-        flag = F.coalesce(F.col("_o_flag"), flag)
+        redeemed = F.coalesce(F.col("_o_at"), redeemed)
     if discounts is not None and grants is not None and redemptions is not None:
         d = (feat.discount_redemption(discounts, grants, redemptions)
              .select(F.col("user_id").alias("_d_user"), F.col("discount_name").alias("_d_dn"),
-                     F.lit(True).alias("_d_flag")))
+                     F.col("first_redeemed_at").alias("_d_at")))
         members = members.join(d, (F.col("offer_path") == "discount") & (F.col("user_id") == F.col("_d_user"))
                                & (F.col("discount_name") == F.col("_d_dn")), "left")
-        flag = F.coalesce(F.col("_d_flag"), flag)
-    members = members.select("campaign", "target_name", "user_id", flag.alias("offer_redeemed"))
-    return (members.withColumn("_p", F.explode(periods.array_for(F.col("campaign"))))
+        redeemed = F.coalesce(F.col("_d_at"), redeemed)
+    members = members.select("campaign", "target_name", "user_id", redeemed.alias("redeemed_at"))
+    return (periods.attach(members).withColumn("_p", F.explode("_periods"))
             .select("campaign", "target_name", "user_id",
                     F.col("_p.promo_period").alias("promo_period"),
                     F.col("_p.period_order").alias("period_order"),
                     F.col("_p.start_date").alias("start_date"),
                     F.col("_p.end_date").alias("end_date"),
-                    "offer_redeemed"))
+                    F.col("redeemed_at").isNotNull().alias("offer_redeemed"), "redeemed_at"))
 
 
 # -- features -------------------------------------------------------------------
@@ -187,7 +194,7 @@ def feature_tables(wh, periods: PeriodSet, members: DataFrame, plan: FeaturePlan
     return tables, four
 
 
-def _feature_columns(plan: FeaturePlan) -> list[tuple[str, str]]:
+def feature_columns(plan: FeaturePlan) -> list[tuple[str, str]]:
     cols: list[tuple[str, str]] = [("offer_redeemed", "bool")]
     if plan.needs(spec.SUBSCRIPTION):
         cols += [("activated", "bool"), ("reactivated", "bool"), ("canceled", "bool")]
@@ -220,12 +227,17 @@ def user_features(spine: DataFrame, wh, periods: PeriodSet, plan: FeaturePlan) -
         out = out.join(t, FEATURE_KEYS, "left")
     if four is not None:
         out = out.join(four, ["campaign", "user_id"], "left")
+    return fill_features(out, plan)
+
+
+def fill_features(joined: DataFrame, plan: FeaturePlan) -> DataFrame:
+    """The spine's keys and every planned feature, missing ones filled."""
     fills = []
-    for name, kind in _feature_columns(plan):
+    for name, kind in feature_columns(plan):
         zero = {"bool": F.lit(False), "long": F.lit(0).cast("bigint"),
                 "money": F.lit(0).cast("decimal(28,2)")}[kind]
         fills.append(F.coalesce(F.col(name), zero).alias(name))
-    return out.select(*SPINE_KEYS, "period_order", "start_date", "end_date", *fills)
+    return joined.select(*SPINE_KEYS, "period_order", "start_date", "end_date", *fills)
 
 
 # -- responders and rollup ----------------------------------------------------------
@@ -234,10 +246,13 @@ def label_responders(features: DataFrame, settings: Iterable[CampaignSettings])
     """``responder``: the campaign's action evaluated on the member's
     promo-period row, copied to all of the member's periods in that target.
     Campaigns without a promo period give no rows."""
-    pred = F.lit(None).cast("boolean")
+    by_action: dict[str | None, list[str]] = {}
     for s in settings:
-        pred = F.when(F.col("campaign") == s.campaign, parse_action(s.responder_action).predicate()).otherwise(pred)
-    promo = F.when(F.col("promo_period") == "promo_period", F.coalesce(pred, F.lit(False)))
+        by_action.setdefault(s.responder_action, []).append(s.campaign)
+    responds = F.lit(False)
+    for action, campaigns in by_action.items():
+        responds = responds | (F.col("campaign").isin(campaigns) & F.coalesce(parse_action(action).predicate(), F.lit(False)))
+    promo = F.when(F.col("promo_period") == "promo_period", responds)
     w = Window.partitionBy("campaign", "target_name", "user_id")
     return (features.withColumn("responder", F.max(promo).over(w))
             .where(F.col("responder").isNotNull()))
@@ -248,7 +263,7 @@ def segment_rollup(labelled: DataFrame, matrix: DataFrame, plan: FeaturePlan) ->
     size and, per feature, the members with the flag or the sum."""
     tm = matrix.select("campaign", *spec.MATRIX_COLUMNS)
     aggs = [F.count(F.lit(1)).cast("bigint").alias("total_segment_size")]
-    for name, kind in _feature_columns(plan):
+    for name, kind in feature_columns(plan):
         if kind == "bool":
             aggs.append(F.count_if(F.col(name)).cast("bigint").alias(name))
         elif kind == "money":

@@ -3,9 +3,10 @@
 A campaign has up to three periods (promo, post-promo, long term).  All of
 them start on the campaign start date, so they overlap and an event counts
 in every period that holds it.  Periods are metadata (at most three per
-template), so they live on the driver and reach the executors as literal
-arrays: a fact row is expanded into its periods with ``explode(filter(...))``
-inside the generated code, with no join and no shuffle.
+template), so they live on the driver and reach the executors as one short array
+per campaign: a fact row is expanded into its periods with
+``explode(filter(...))``.  The arrays of several campaigns are a small table,
+so the plan is as deep for thousands of campaigns as for two.
 """
 
 from __future__ import annotations
@@ -78,17 +79,15 @@ class PeriodSet:
             return F.array().cast(_PERIOD_ARRAY)
         return F.array(*items)
 
-    def array_for(self, campaign: Column | None) -> Column:
-        """The periods of each row's campaign as ``array<struct>``; with no
-        campaign column, or periods that name no campaign, every row gets all
-        periods."""
-        if campaign is None or all(p.campaign is None for p in self.periods):
-            # periods without a campaign apply to every campaign
-            return self._array(self.periods)
-        expr = F.lit(None).cast(_PERIOD_ARRAY)
-        for c in self.campaigns:
-            expr = F.when(campaign == F.lit(c), self._array(self.for_campaign(c).periods)).otherwise(expr)
-        return expr
+    def attach(self, df: DataFrame, keyed: bool = True) -> DataFrame:
+        """``df`` with its campaign's periods as an array, ``_periods``; rows of
+        campaigns without periods go.  Without a campaign column (``keyed``), or
+        with periods that name no campaign, every row gets all periods."""
+        if not keyed or all(p.campaign is None for p in self.periods):
+            return df.withColumn("_periods", self._array(self.periods))
+        rows = [(c, [(p.promo_period, p.period_order, p.start_date, p.end_date) for p in self.periods if p.campaign == c])
+                for c in self.campaigns]
+        return df.join(df.sparkSession.createDataFrame(rows, _CAMPAIGN_PERIODS), "campaign")
 
     def expand(self, df: DataFrame, day: str, keyed: bool, lower_bound: bool = True,
                holds: Column | None = None) -> DataFrame:
@@ -98,7 +97,6 @@ class PeriodSet:
         questions such as "active at the period end").  ``holds`` replaces
         the test entirely with a predicate of the period struct ``p``.
         """
-        arr = self.array_for(F.col("campaign") if keyed else None)
         d = F.col(day)
         if holds is not None:
             cond = holds
@@ -106,10 +104,10 @@ class PeriodSet:
             cond = lambda p: (p["start_date"] <= d) & (d <= p["end_date"])
         else:
             cond = lambda p: d <= p["end_date"]
-        return (df.withColumn("_p", F.explode(F.filter(arr, cond)))
+        return (self.attach(df, keyed).withColumn("_p", F.explode(F.filter("_periods", cond)))
                 .withColumn("promo_period", F.col("_p.promo_period"))
                 .withColumn("end_date", F.col("_p.end_date"))
-                .drop("_p"))
+                .drop("_p", "_periods"))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """``campaign, promo_period, period_order, start_date, end_date,
@@ -126,6 +124,8 @@ _PERIOD_ARRAY = T.ArrayType(T.StructType([
     T.StructField("end_date", T.DateType()),
 ]))
 
+_CAMPAIGN_PERIODS = T.StructType([T.StructField("campaign", T.StringType()), T.StructField("_periods", _PERIOD_ARRAY)])
+
 _PERIOD_SCHEMA = T.StructType([
     T.StructField("campaign", T.StringType()),
     T.StructField("promo_period", T.StringType()),

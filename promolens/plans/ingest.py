@@ -16,7 +16,9 @@ from promolens.sources.templates import CampaignSettings, load_settings, targets
 
 log = logging.getLogger(__name__)
 
-AUDIENCE_COLUMNS = ["campaign", "target_name", "test_group", "file_path", "line_no", "identifier", "user_id"]
+AUDIENCE_SCHEMA = ("campaign string, target_name string, test_group string, file_path string, line_no int, "
+                   "identifier string, user_id bigint")
+AUDIENCE_COLUMNS = [column.split()[0] for column in AUDIENCE_SCHEMA.split(", ")]
 
 
 class SendLists(NamedTuple):
@@ -88,7 +90,7 @@ def store_lists(spark: SparkSession, lists: SendLists, store: str, campaigns: li
             log.error("campaign %s has no usable identifier column; nothing ingested", r["campaign"])
         else:
             log.info("campaign %s: %d rows of %d files ingested", r["campaign"], r["rows"], r["files"])
-    return read_partitioned(spark, store, AUDIENCE_COLUMNS)
+    return read_partitioned(spark, store, AUDIENCE_SCHEMA)
 
 
 def ingest_campaigns(spark: SparkSession, campaign_files: DataFrame, user_accounts: DataFrame,
@@ -120,8 +122,8 @@ def refresh_stored_audience(spark: SparkSession, store: str, campaign_files: Dat
     """Refresh the audience table at ``store`` against the current accounts
     and write it back (the merged rows are staged first, since a table
     cannot be overwritten while it is being read)."""
-    stored = read_partitioned(spark, store, AUDIENCE_COLUMNS)
+    stored = read_partitioned(spark, store, AUDIENCE_SCHEMA)
     fresh = build_audience(campaign_files, user_accounts)
     merged = materialize(refresh_audience(stored, fresh), "audience-refresh")
     replace_partitions(merged, store)
-    return read_partitioned(spark, store, AUDIENCE_COLUMNS)
+    return read_partitioned(spark, store, AUDIENCE_SCHEMA)

@@ -57,17 +57,18 @@ def measurable(settings: dict[str, CampaignSettings], campaigns: list[str] | Non
 
 def measure(spark: SparkSession, wh: Warehouse, campaigns: list[str] | None = None,
             as_of: dt.date = DEFAULT_AS_OF, audience: DataFrame | None = None,
-            everything: bool = False, features: bool = True) -> Measurement:
+            everything: bool = False, features: bool = True, kpis: bool = True) -> Measurement:
     """Plan the measurement of the given campaigns (all when ``None``).
 
     Only the feature families that the enabled KPIs, box parameters and
-    responder actions need are planned, unless ``everything`` is set.  The
-    audience defaults to a fresh ingest of the campaign folders.
+    responder actions need are planned, unless ``everything`` is set; without
+    ``kpis`` only those of the actions.  The audience defaults to a fresh ingest of the campaign folders.
     """
     all_settings = load_settings(wh.campaign_files, as_of)
     chosen = measurable(all_settings, campaigns)
     periods = PeriodSet.from_settings(chosen)
-    plan = m.FeaturePlan.everything(chosen) if everything else m.FeaturePlan.for_kpis(chosen)
+    needed = m.FeaturePlan.everything if everything else m.FeaturePlan.for_kpis if kpis else m.FeaturePlan.for_actions
+    plan = needed(chosen)
     matrix = m.matrix_frame(spark, chosen)
     if audience is None:
         audience = build_audience(wh.campaign_files, wh.user_accounts, all_settings,

@@ -123,7 +123,7 @@ def offer_redemption(spark: SparkSession, root: str) -> DataFrame:
 def discount_redemption(spark: SparkSession, root: str) -> DataFrame:
     """Who redeemed a discount granted to them, by discount name."""
     wh = Warehouse(spark, root)
-    return feat.discount_redemption(wh.discounts, wh.user_discounts, wh.discount_redemptions)
+    return feat.discount_redemption(wh.discounts, wh.user_discounts, wh.discount_redemptions).drop("first_redeemed_at")
 
 
 # -- one campaign -------------------------------------------------------------------

@@ -3,32 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from promolens import storage
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str = "campaign", values: Sequence[str] = ()) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_col: str = "campaign", values: Sequence[object] = ()) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the
-    partitions present in ``df`` and those of ``values``.  Each of these also
-    gets a blank row, which readers leave out, so that a partition without new
-    rows is replaced as well.  Dynamic partition overwrite stages the new
-    files and swaps them in at commit, so a failed write leaves the earlier
-    rows readable and a rerun leaves the table unchanged."""
-    if values:
-        blank = df.sparkSession.createDataFrame([(v,) for v in values], f"{partition_col} string")
-        df = df.unionByName(blank, allowMissingColumns=True)
-    (df.write.mode("overwrite")
+    partitions present in ``df`` and those of ``values``.
+
+    Dynamic partition overwrite stages the new files and swaps them in at
+    commit, so a failed write leaves the earlier rows readable and a rerun
+    leaves the table unchanged.  A stored partition of ``values`` without new
+    rows is then overwritten with none.
+    """
+    written = Observation()
+    (df.observe(written, F.collect_set(F.col(partition_col).cast("string")).alias("values"))
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col)
      .parquet(path))
-
-
-def read_partitioned(spark: SparkSession, path: str, columns: list[str], partition_col: str = "campaign") -> DataFrame:
-    """Read a table written by :func:`replace_partitions`, columns in order."""
-    return spark.read.parquet(path).select(*columns).dropna("all", subset=[c for c in columns if c != partition_col])
+    emptied = {str(v) for v in values} - set(written.get["values"]) if values else set()
+    for folder in storage.names(df.sparkSession, path) if emptied else ():
+        column, _, value = unquote(folder).partition("=")
+        if column == partition_col and value in emptied:
+            df.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table written by :func:`replace_partitions`, columns in the order of
+    ``schema``; a table without partitions has no rows."""
+    wanted = StructType.fromDDL(schema)
+    return spark.read.schema(wanted).parquet(path).select(*wanted.names)
 
 
 def append_dataset(df: DataFrame, path: str) -> None:

@@ -8,12 +8,12 @@ import os
 import duckdb
 import pytest
 
-from promolens.plans import ingest_jobs, measure_jobs, ops_jobs, reference_sql, report_jobs
+from promolens.plans import audience_jobs, ingest_jobs, measure_jobs, ops_jobs, reference_sql, report_jobs
 
 from compare import rows_of
 
 JOBS = {}
-for module in (measure_jobs, ops_jobs, ingest_jobs, report_jobs):
+for module in (measure_jobs, ops_jobs, ingest_jobs, report_jobs, audience_jobs):
     for name in reference_sql.names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
