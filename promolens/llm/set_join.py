@@ -1,11 +1,12 @@
 """Joining documents whose sets of word n-grams have a high Jaccard likeness.
 
 A document's n-gram hashes are sorted and cut by position into blocks, each a
-fixed range of hashes.  Two sets within the threshold differ in fewer n-grams
-than there are blocks, so at least one block is the same in both: an index
-list per block content holds every pair that can be linked, and all blocks
-without an equal partner are skipped.  Sets of incompatible sizes never meet,
-as lists are kept by size class.
+fixed range of hashes.  Two sets within the threshold differ in a limited number
+of n-grams.  Each set is listed under the content of its fullest blocks, one
+more than can differ, so that at least one is listed for both: the lists hold
+every pair that can be linked, and all blocks without an equal partner are
+skipped.  Blocks with few n-grams, which unrelated sets have in common, need no
+list.  Sets of incompatible sizes never meet, as lists are kept by size class.
 
 The first set of a list leads it.  Members of all lists with the same leader
 are compared together: the overlaps of each with all others are derived from
@@ -19,7 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.llm.text_blocks import mix, span_hashes, utf8_blocks, words
@@ -28,6 +29,8 @@ from promolens.session import discard, materialize
 
 WORDS = 3
 PERCENT = 90
+# Up to this size, sets are indexed by single n-grams.
+SMALL_SET = 25
 # Members of one leader are compared in parts of about so many n-grams.
 PART_GRAMS = 1_000_000
 _IN_WORD = np.ones(256, bool)
@@ -72,28 +75,30 @@ def gram_sets(data: np.ndarray, bounds: np.ndarray, n: int = WORDS) -> list[np.n
 
 
 def block_keys(own: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Index keys of a sorted set: for each size class in which it can have a
-    larger partner, one for the content of each block."""
+    """Index keys of a sorted set, for each size class that can hold its larger
+    partners: the content of its fullest blocks, one more than can differ.
+
+    Blocks are ranked by what they hold, so equal blocks rank alike in both sets.
+    Of two sets, take the one whose last listed block ranks higher: one of its
+    listed blocks is unchanged in the other, and ranks high enough there."""
     keys, at = [], int(np.searchsorted(CLASSES, len(own), "right")) - 1
     sums = np.zeros(len(own) + 1, np.uint64)
     np.cumsum(mix(own), out=sums[1:])
-    while at == 0 or 100 * len(own) >= percent * CLASSES[at] or CLASSES[at] <= len(own):
-        # Sets of this class differ in so many n-grams at most.
-        differ = 2 * (100 - percent) * (int(CLASSES[at + 1]) - 1) // (100 + percent)
-        spare = differ // 16
-        blocks = differ + 1 + spare
-        edges = (np.arange(1, blocks, dtype=np.float64) * (2.0 ** 64 / blocks)).astype(np.uint64)
-        cuts = np.concatenate([[0], np.searchsorted(own, edges), [len(own)]])
-        content = sums[cuts[1:]] - sums[cuts[:-1]]
-        key = mix(mix(content + np.arange(blocks, dtype=np.uint64) * _SPREAD) + np.uint64(at))
-        # Of the equal blocks, ``spare`` can do without a list.  Those with hardly
-        # any n-gram say least, and can be left out if there are no more than that.
-        light = np.diff(cuts) < 2
-        keys.append(key[~light] if light.sum() <= spare else key)
+    while True:
+        most = int(CLASSES[at + 1]) - 1
+        differ = (100 - percent) * (len(own) + min(most, 100 * len(own) // percent)) // (100 + percent)
+        if most <= SMALL_SET:  # each n-gram is a block, as ranges would often be empty
+            content, held = mix(own), np.ones(len(own), np.int64)
+        else:
+            blocks = (2 * (100 - percent) * most // (100 + percent) + 1) * 5 // 4 + 4
+            edges = (np.arange(1, blocks, dtype=np.float64) * (2.0 ** 64 / blocks)).astype(np.uint64)
+            cuts = np.concatenate([[0], np.searchsorted(own, edges), [len(own)]])
+            content, held = sums[cuts[1:]] - sums[cuts[:-1]] + np.arange(blocks, dtype=np.uint64) * _SPREAD, np.diff(cuts)
+        key = mix(mix(content) + np.uint64(at))
+        keys.append(key[np.lexsort((key, -held))[:differ + 1]])
         at += 1
         if 100 * len(own) < percent * CLASSES[at]:
-            break
-    return np.concatenate(keys)
+            return np.concatenate(keys)
 
 
 def index_sets(documents: DataFrame, percent: int = PERCENT, n: int = WORDS) -> DataFrame:
@@ -201,10 +206,9 @@ def compare_groups(members: DataFrame, percent: int = PERCENT) -> DataFrame:
 def candidates(index: DataFrame) -> DataFrame:
     """``lead, doc_id, n_shingles``: the members of all lists by their leader,
     the first document of the list."""
-    keyed = index.select("doc_id", "n_shingles", F.explode_outer("keys").alias("key"))
-    leads = (keyed.groupBy("key").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last"))
-             .where(F.col("lead") < F.col("last")).select("key", "lead"))
-    return keyed.join(leads, "key").where(F.col("doc_id") != F.col("lead")).select("lead", "doc_id", "n_shingles").distinct()
+    keyed = index.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
+    lead = F.min("doc_id").over(Window.partitionBy("key"))
+    return keyed.select(lead.alias("lead"), "doc_id", "n_shingles").where(F.col("doc_id") != F.col("lead")).distinct()
 
 
 def dealt_groups(pairs: DataFrame, part_grams: int = PART_GRAMS) -> DataFrame:

@@ -1,7 +1,9 @@
 """Near-duplicate groups against all pairs compared one by one."""
 
+from collections import Counter
 import re
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -66,6 +68,24 @@ def test_training_data_keeps_one_of_two_texts_that_share_five_sixths(spark):
     assert set_join.one_of_each(docs).count() == 3
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_index_keys_join_what_is_near_and_nothing_else(percent):
+    draw = np.random.default_rng(percent)
+    gram = lambda n: draw.integers(0, 2**64, n, dtype=np.uint64)
+    for size in (1, 2, 4, 5, 6, 9, 16, 25, 26, 27, 60, 300):
+        own = np.unique(gram(size))
+        far = Counter(k for _ in range(1000) for k in set(set_join.block_keys(np.unique(gram(size)), percent).tolist()))
+        assert max(far.values()) == 1
+        for _ in range(60):
+            # As many n-grams taken out and added as the likeness allows.
+            out = draw.integers(0, size * (100 - percent) // 100 + 1)
+            most = (size - out) * 100 // percent - size
+            other = np.unique(np.concatenate([draw.permutation(own)[out:], gram(draw.integers(0, max(most, 0) + 1))]))
+            shared = len(np.intersect1d(own, other))
+            assert 100 * shared >= percent * (len(own) + len(other) - shared)
+            assert np.intersect1d(set_join.block_keys(own, percent), set_join.block_keys(other, percent)).size
+
+
 def test_empty_table(spark):
     assert set_join.components(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     assert set_join.one_of_each(spark.createDataFrame([], "doc_id long, text string")).columns == ["doc_id", "text"]
