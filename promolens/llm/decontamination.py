@@ -132,5 +132,6 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def clean(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``documents`` that hold no window of ``benchmark``."""
-    found = contamination(documents, benchmark).where("n_hit > 0").select("doc_id")
+    # Stored, so that Spark knows how few they are before it shuffles any text.
+    found = materialize(contamination(documents, benchmark).where("n_hit > 0").select("doc_id"), "contaminated")
     return documents.join(found, "doc_id", "left_anti").select(*documents.columns)

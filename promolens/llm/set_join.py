@@ -257,5 +257,6 @@ def one_of_each(documents: DataFrame, percent: int = PERCENT, n: int = WORDS) ->
     """The rows of ``documents`` but for those linked, directly or through
     others, with a document of a smaller doc_id; ``components`` tells what
     ``percent`` and ``n`` mean."""
-    kept = components(documents, percent, n).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    # Stored, so that Spark knows how few they are before it shuffles any text.
+    others = materialize(components(documents, percent, n).where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "set-copies")
+    return documents.join(others, "doc_id", "left_anti").select(*documents.columns)
