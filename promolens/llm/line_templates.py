@@ -22,69 +22,87 @@ LEAST_DOCUMENTS = 5
 # Lines of so many tokens are hardly alike by chance, and recur from two documents on.
 LONG_TOKENS = 50
 LEAST_DOCUMENTS_LONG = 2
+# This makes a line of 50 tokens easier to drop than one of 49, on purpose.
 # A template must keep this share of constants; lines that have little more
 # than their first words in common are no copies of one another.
 LEAST_CONSTANT = 0.6
 ANY = "<*>"
-SPACE = r"[ \t\r\f\x0B]+"
+
+
+def tokens(line: Column | str) -> Column:
+    """What stands between the white space of a line."""
+    return F.array_remove(F.split(F.translate(line, "\t\r\f\x0B", "    "), " "), "")
 
 
 def lines(documents: DataFrame) -> DataFrame:
-    """``doc_id, nth, line, long, leaf`` of each line with enough tokens.  Tokens
-    with a digit count as variable already on the way to the leaf."""
-    split = documents.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("nth", "line"))
-    count = F.regexp_count("line", F.lit(r"[^ \t\r\f\x0B]+"))
-    first = F.slice(F.split(F.ltrim(F.regexp_replace(F.substring("line", 1, 400), r"[\t\r\f\x0B]", " ")), SPACE, LEADING + 1), 1, LEADING)
-    masked = F.transform(first, lambda t: F.when(t.rlike("[0-9]"), F.lit(ANY)).otherwise(t))
-    return split.withColumn("count", count).where(F.col("count") >= LEAST_TOKENS).select(
-        "doc_id", "nth", "line", (F.col("count") >= LONG_TOKENS).alias("long"), F.xxhash64("count", masked).alias("leaf"))
-
-
-def in_documents(rows: DataFrame, *key: str, least: Column) -> DataFrame:
-    """The keys that stand in at least so many documents."""
-    return (rows.select(*key, "doc_id").distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("documents"))
-            .where(F.col("documents") >= least).select(*key))
-
-
-def templates(recurring: DataFrame) -> DataFrame:
-    """``leaf, id, least, template`` of each distinct line of ``recurring
-    (doc_id, leaf, long, line)``, if constants make up enough of it; ``id`` is
-    the line's hash.  Constants recur in ``least`` documents; a long line has a
-    template for either number, so that a few equal fields don't part it from
-    the lines it recurs with."""
-    own = (recurring.select("leaf", "long", "line", "doc_id").distinct().groupBy("leaf", "long", "line").agg(F.count(F.lit(1)).alias("documents"))
-           .select("leaf", "long", F.xxhash64("line").alias("id"), "documents", F.posexplode(F.split(F.trim("line"), SPACE)).alias("at", "token")))
-    own = materialize(own, "template-tokens")
+    """``doc_id, nth, line, id, leaf, long`` of each line with enough tokens; ``id`` is
+    the line's hash.  Tokens with a digit count as variable already on the way
+    to the leaf."""
+    split = documents.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("nth", "line")).withColumn("tokens", tokens("line"))
+    masked = F.transform(F.slice("tokens", 1, LEADING), lambda t: F.when(t.rlike("[0-9]"), F.lit(ANY)).otherwise(t))
+    count = F.size("tokens")
+    return split.select("doc_id", "nth", "line", F.xxhash64("line").alias("id"), F.xxhash64(count, masked).alias("leaf"),
+                        (count >= LONG_TOKENS).alias("long"), count.alias("count")).where(F.col("count") >= LEAST_TOKENS).drop("count")
+
+
+def in_documents(rows: DataFrame, *key: str) -> DataFrame:
+    """In how many ``documents`` each key stands."""
+    return rows.select(*key, "doc_id").distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("documents"))
+
+
+def templates(known: DataFrame) -> DataFrame:
+    """``leaf, id, least, template`` of each distinct line of ``known (leaf, id, long,
+    line, documents)``, if constants make up enough of it; the template is a hash.
+    Constants recur in ``least`` documents; a long line has a template for either
+    number, so that a few equal fields don't part it from the lines it recurs
+    with."""
+    own = materialize(known.select("leaf", "id", "long", "documents", F.posexplode(tokens("line")).alias("at", "token"))
+                      .withColumn("token", F.xxhash64("token")), "template-tokens")
     held = own.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("times"))
-    usual, either = F.array(F.lit(LEAST_DOCUMENTS)), F.array(F.lit(LEAST_DOCUMENTS), F.lit(LEAST_DOCUMENTS_LONG))
-    fields = own.join(held, ["leaf", "at", "token"]).withColumn("least", F.explode(F.when(F.col("long"), either).otherwise(usual))).select(
-        "leaf", "id", "least", "at", F.when(F.col("times") >= F.col("least"), F.col("token")).alias("token"))
-    whole = fields.groupBy("leaf", "id", "least").agg(
-        (F.count("token") / F.count(F.lit(1))).alias("constant"),
-        F.array_sort(F.collect_list(F.struct("at", F.coalesce("token", F.lit(ANY)).alias("token")))).alias("fields"))
-    return whole.where(F.col("constant") >= LEAST_CONSTANT).select(
-        "leaf", "id", "least", F.array_join(F.col("fields.token"), " ").alias("template"))
+
+    def fields(least: int) -> list[Column]:
+        constant = F.col("times") >= least
+        return [F.count_if(constant).alias(f"constant_{least}"), F.bit_xor(F.xxhash64("at", F.when(constant, F.col("token")))).alias(f"template_{least}")]
+
+    whole = own.join(held, ["leaf", "at", "token"]).groupBy("leaf", "id", "long").agg(
+        F.count(F.lit(1)).alias("count"), *fields(LEAST_DOCUMENTS), *fields(LEAST_DOCUMENTS_LONG))
+    own_template = lambda least, when: F.when(
+        when & (F.col(f"constant_{least}") >= LEAST_CONSTANT * F.col("count")),
+        F.struct(F.lit(least).alias("least"), F.col(f"template_{least}").alias("template")))
+    return whole.select("leaf", "id", F.inline(F.array_compact(F.array(
+        own_template(LEAST_DOCUMENTS, F.lit(True)), own_template(LEAST_DOCUMENTS_LONG, F.col("long"))))))
 
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id, nth, template`` of each line to drop; a long line can have two
-    templates."""
+    """``doc_id, nth`` of each line to drop.
+
+    Templates are found per distinct line.  A leaf with a single one needs none:
+    the line is its own template.  So only lines that differ from others in
+    their leaf are taken apart."""
     every = lines(documents)
+    stood = materialize(every.select("doc_id", "nth", "id", "leaf", "long"), "template-lines")
+    known = materialize(in_documents(stood, "leaf", "id", "long"), "distinct-lines")
     least = F.when(F.col("long"), LEAST_DOCUMENTS_LONG).otherwise(LEAST_DOCUMENTS)
-    leaves = materialize(in_documents(every, "leaf", "long", least=least), "template-leaves")
-    recurring = materialize(every.join(leaves, ["leaf", "long"], "left_semi"), "template-lines")
-    found = materialize(recurring.select("doc_id", "nth", "leaf", F.xxhash64("line").alias("id"))
-                        .join(templates(recurring), ["leaf", "id"]).select("doc_id", "nth", "leaf", "least", "template"), "line-templates")
+    leaves = (in_documents(stood, "leaf", "long").where(F.col("documents") >= least).select("leaf")
+              .join(known.groupBy("leaf").agg(F.count(F.lit(1)).alias("lines")), "leaf"))
+    leaves = materialize(leaves, "template-leaves")
+    alone = known.join(leaves.where("lines = 1"), "leaf", "left_semi").select("leaf", "id")
+    several = every.join(leaves.where("lines > 1"), "leaf", "left_semi").select("leaf", "id", "line").dropDuplicates(["leaf", "id"])
+    found = materialize(templates(several.join(known, ["leaf", "id"])), "line-templates")
     key = ["leaf", "least", "template"]
-    return found.join(in_documents(found, *key, least=F.col("least")), key, "left_semi").select(
-        "doc_id", "nth", "template")
+    common = in_documents(stood.select("doc_id", "leaf", "id").join(found, ["leaf", "id"]), *key).where(F.col("documents") >= F.col("least"))
+    alike = found.join(common, key, "left_semi").select("leaf", "id")
+    dropped = materialize(alone.union(alike).distinct(), "recurring-lines")
+    return stood.join(dropped, ["leaf", "id"], "left_semi").select("doc_id", "nth")
 
 
 def drop_recurring(documents: DataFrame) -> DataFrame:
     """``doc_id, text, n_lines, n_dropped`` for every row of ``documents
     (doc_id, text)``, the text without lines of recurring templates.
 
-    Lines with fewer than ``LEAST_TOKENS`` tokens say too little and stay.
+    Lines with fewer than ``LEAST_TOKENS`` tokens say too little and stay.  Others
+    recur from ``LEAST_DOCUMENTS`` documents on, those of ``LONG_TOKENS`` or more from
+    ``LEAST_DOCUMENTS_LONG``.
     Recurring lines are dropped wherever they stand, so copies of whole
     documents lose their long lines too: join near duplicates first.
     Null stays null, with no lines; a template that recurs within one document
