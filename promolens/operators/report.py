@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.dates import date_range_label
@@ -61,3 +63,24 @@ def wide_report(cells: DataFrame, s: CampaignSettings) -> DataFrame:
     return (wide.orderBy("target_name", "responder")
             .select(F.col("target_name").alias("target name"), F.col("responder_label").alias(action),
                     *[F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(h) for h in headers]))
+
+
+def report_lines(cells: DataFrame, settings: Iterable[CampaignSettings]) -> DataFrame:
+    """``campaign, at, line``: the wide reports of any number of campaigns as lines
+    of CSV, the header first (``at`` orders them within a campaign).
+
+    Each campaign has columns of its own, so the layouts are a small table and
+    every line picks its cells by header, in one plan for all campaigns.
+    """
+    layouts = cells.sparkSession.createDataFrame(
+        [(s.campaign, f"responder ({s.responder_action})", wide_headers(s)) for s in settings],
+        "campaign string, action string, headers array<string>")
+    quoted = lambda c: F.when(c.rlike('[",\r\n]'), F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c)
+    line = lambda first, rest: F.array_join(F.transform(F.concat(F.array(*first), rest), quoted), ",")
+    rows = (cells.groupBy("campaign", "target_name", "responder", "responder_label")
+            .agg(F.map_from_entries(F.collect_list(F.struct("header", "text"))).alias("cells")).join(layouts, "campaign"))
+    at = lambda header, target, responder: F.struct(header.alias("row"), target.alias("target"), responder.alias("responder")).alias("at")
+    values = F.transform("headers", lambda h: F.coalesce(F.col("cells")[h], F.lit("")))
+    return (layouts.select("campaign", at(F.lit(0), F.lit(""), F.lit(False)), line([F.lit("target name"), F.col("action")], F.col("headers")).alias("line"))
+            .union(rows.select("campaign", at(F.lit(1), F.col("target_name"), F.col("responder")),
+                               line([F.col("target_name"), F.col("responder_label")], values).alias("line"))))

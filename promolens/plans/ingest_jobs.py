@@ -213,9 +213,10 @@ def validate_campaign_templates(spark: SparkSession, root: str) -> DataFrame:
     dup = (matrix.groupBy("campaign", "target_name").count().where(F.col("count") > 1)
            .select("campaign", F.lit("duplicate_target").alias("check"), F.col("target_name").alias("detail")))
     assigned = sl.assign_list_files(files)
-    with_files = assigned.where(F.col("target_name").isNotNull()).select("campaign", "target_name").distinct()
-    no_files = (matrix.select("campaign", "target_name").distinct()
-                .join(with_files, ["campaign", "target_name"], "left_anti")
+    # by folder, as a short name can be blank or used twice
+    with_files = assigned.where(F.col("target_name").isNotNull()).select(cf.folder_of(F.col("file_path")).alias("folder"), "target_name").distinct()
+    no_files = (matrix.select("campaign", "folder", "target_name").distinct()
+                .join(with_files, ["folder", "target_name"], "left_anti")
                 .select("campaign", F.lit("target_without_files").alias("check"), F.col("target_name").alias("detail")))
     stray = (assigned.where(F.col("target_name").isNull() & F.lower(F.col("file_name")).endswith(".csv"))
              .select("campaign", F.lit("file_without_target").alias("check"), F.col("file_name").alias("detail")))

@@ -53,12 +53,11 @@ def campaign_report(spark: SparkSession, root: str, campaign: str = DEFAULT_CAMP
 
 def write_report_csv(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
                      folder: str | None = None) -> DataFrame:
-    """Write every campaign's wide report CSV and return, per campaign, the
-    file written and its row count."""
+    """Write every campaign's wide report CSV, all in one job, and return, per
+    campaign, the file written and its row count."""
     run = measure(spark, Warehouse(spark, root), None, as_of)
     cells = materialize(report_long(spark, run), "report-cells")
-    folder = folder or scratch_path(spark, "reports")
-    paths = write_reports(cells, run.settings, folder)
+    paths = sinks.write_files(rep.report_lines(cells, run.settings), folder or scratch_path(spark, "reports"))
     counts = {r["campaign"]: r["n"] for r in
               cells.select("campaign", "target_name", "responder").distinct().groupBy("campaign")
               .agg(F.count(F.lit(1)).alias("n")).collect()}

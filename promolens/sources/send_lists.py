@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from promolens.functions.text import digits_to_long
 from promolens.sources.campaign_files import (
-    csv_fields, decode_text, file_name_of, folder_of, identifier_cells, list_header_table)
-from promolens.sources.templates import CampaignSettings, folders_frame, load_settings, targets_frame
+    csv_fields, decode_text, file_name_of, folder_of, identifier_cells, list_header_table, template_lines)
+from promolens.sources.templates import (
+    CampaignSettings, folders_frame, load_settings, read_campaign_templates, read_test_matrix, targets_frame)
 from promolens.spec import IDENTIFIERS
 
 
@@ -28,18 +29,23 @@ def assign_list_files(campaign_files: DataFrame, settings: dict[str, CampaignSet
     The target is the longest ``target_name`` of the folder's matrix that is
     a literal, case-sensitive prefix of the file name, for ``.csv`` files
     only; other files get null.  So ``Welcome Control 14+ weeks.csv`` goes to
-    ``Welcome Control`` rather than ``Welcome``.
+    ``Welcome Control`` rather than ``Welcome``.  Without ``settings``, every folder
+    with a template counts, also those whose short name is blank or taken.
     """
-    settings = _settings(campaign_files, settings)
     spark = campaign_files.sparkSession
-    folders = folders_frame(spark, settings)
+    if settings is None:
+        lines = template_lines(campaign_files)
+        folders = read_campaign_templates(campaign_files, lines=lines).select("folder", "template_path", "campaign")
+        matrix = read_test_matrix(campaign_files, lines)
+    else:
+        folders, matrix = folders_frame(spark, settings), targets_frame(spark, settings)
     files = files if files is not None else campaign_files.select("file_path").distinct()
     files = (files.select("file_path")
              .withColumn("folder", folder_of(F.col("file_path")))
              .join(folders, "folder")
              .where(F.col("file_path") != F.col("template_path"))
              .withColumn("file_name", file_name_of(F.col("file_path"))))
-    targets = targets_frame(spark, settings).select(
+    targets = matrix.select(
         F.col("folder").alias("t_folder"), F.col("target_name").alias("t_name"))
     matched = files.join(
         targets,

@@ -77,3 +77,18 @@ def write_single_csv(df: DataFrame, folder: str) -> str:
     df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
     parts = [n for n in storage.names(df.sparkSession, folder) if n.startswith("part-")]
     return f"{folder}/{parts[0]}" if parts else folder
+
+
+def write_files(lines: DataFrame, folder: str, key: str = "campaign") -> dict[str, str]:
+    """Write ``lines (key, at, line)`` as one text file per key, in the order of
+    ``at``, all in one job, and return each key's file.  A key's lines are a
+    report, so one task can hold them."""
+    spark = lines.sparkSession
+    (lines.repartition(F.col(key)).sortWithinPartitions(key, "at").select(key, F.col("line").alias("value"))
+     .write.mode("overwrite").partitionBy(key).text(folder))
+    files = {}
+    for part in storage.names(spark, folder):
+        column, _, value = unquote(part).partition("=")
+        if column == key:
+            files[value] = next(f"{folder}/{part}/{n}" for n in storage.names(spark, f"{folder}/{part}") if n.startswith("part-"))
+    return files

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from promolens.functions.text import blank_to_null
 from promolens.sources.campaign_files import cell, first_template_rows, folder_of, template_lines
 from promolens.spec import KPI_SWITCHES, MATRIX_COLUMNS, PERIOD_COLUMNS
 
+log = logging.getLogger(__name__)
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
 
 
@@ -131,15 +133,19 @@ def load_settings(campaign_files: DataFrame, as_of: dt.date = DEFAULT_AS_OF) ->
     # small local table and derive both settings and matrix from it.
     tl = template_lines(campaign_files)
     lines = campaign_files.sparkSession.createDataFrame(tl.collect(), tl.schema)
-    matrix: dict[str, list[Target]] = {}
-    for r in read_test_matrix(campaign_files, lines).orderBy("campaign", "line_no").collect():
+    matrix: dict[str, list[Target]] = {}  # by folder
+    for r in read_test_matrix(campaign_files, lines).orderBy("folder", "line_no").collect():
         d = r.asDict()
-        matrix.setdefault(d["campaign"], []).append(
+        matrix.setdefault(d["folder"], []).append(
             Target(**{k: d[k] for k in ("campaign",) + MATRIX_COLUMNS}))
     out: dict[str, CampaignSettings] = {}
-    for r in read_campaign_templates(campaign_files, as_of, lines).collect():
+    for r in read_campaign_templates(campaign_files, as_of, lines).orderBy("template_path").collect():
         d = r.asDict()
         if d["campaign"] is None:
+            log.error("the template %s has no short name; its folder is left out", d["template_path"])
+            continue
+        if d["campaign"] in out:
+            log.error("%s and %s have the same short name; the second is left out", out[d["campaign"]].template_path, d["template_path"])
             continue
         out[d["campaign"]] = CampaignSettings(
             campaign=d["campaign"], campaign_name=d["campaign_name"],
@@ -150,7 +156,7 @@ def load_settings(campaign_files: DataFrame, as_of: dt.date = DEFAULT_AS_OF) ->
             kpis=tuple(d["kpis"] or ()),
             ordered_nth_box=tuple(n for n in (d["ordered_nth_box"] or ()) if n is not None),
             ordered_ds=d["ordered_ds"], folder=d["folder"], template_path=d["template_path"],
-            targets=tuple(matrix.get(d["campaign"], ())))
+            targets=tuple(matrix.get(d["folder"], ())))
     return out
 
 

@@ -5,6 +5,8 @@ responders ordered at least one box in the promotion.  Target ``Offer``
 holds users 1-3, ``Offer Control`` users 4-5.  All rows are made up.
 """
 
+import csv
+
 import pytest
 
 from promolens.plans import measure_jobs, report_jobs
@@ -82,6 +84,29 @@ def test_response_rates_and_report_text(spark, golden):
     assert cells[("Offer", "non-responder", "avg num boxes first 4 weeks\npromo period")] == "0.5"
 
 
+def test_wide_report_cell_by_cell(spark, golden, tmp_path):
+    written = report_jobs.write_report_csv(spark, golden, folder=str(tmp_path)).collect()
+    assert [(r["campaign"], r["rows"]) for r in written] == [("golden", 4)]
+    with open(written[0]["path"], newline="") as file:
+        header, *rows = csv.reader(file)
+    cells = [[r[header.index(f"{k}\n{p}")] for k in ("date range", "segment responder size", "response rate", "total boxes ordered", "gov", "aov",
+                                                     "avg boxes ordered", "dessert take rate", "ordered 2nd box", "ordered ds 2402")]
+             for p in ("promo period", "post promo period") for r in rows]
+    assert header[:3] == ["target name", "responder (total_boxes_ordered >= 1)", "date range\npromo period"]
+    # period by period, KPIs in template order
+    assert len(header) == 2 + 2 * (3 + len(KPI_SWITCHES) + 2) and header[3 + len(KPI_SWITCHES) + 2 + 2] == "date range\npost promo period"
+    assert [r[:2] for r in rows] == [["Offer", "non-responder"], ["Offer", "responder"], ["Offer Control", "non-responder"], ["Offer Control", "responder"]]
+    assert cells == [
+        ["01/08 - 01/14", "2", "33.33%", "0", "$0.00", "", "0.0", "", "0", "0"],
+        ["01/08 - 01/14", "1", "33.33%", "1", "$70.00", "$70.00", "1.0", "100.00%", "0", "1"],
+        ["01/08 - 01/14", "1", "50.00%", "0", "$0.00", "", "0.0", "", "0", "0"],
+        ["01/08 - 01/14", "1", "50.00%", "1", "$80.00", "$80.00", "1.0", "0.00%", "1", "1"],
+        ["01/08 - 02/11", "2", "33.33%", "1", "$40.00", "$40.00", "0.5", "0.00%", "1", "0"],
+        ["01/08 - 02/11", "1", "33.33%", "2", "$140.00", "$70.00", "2.0", "100.00%", "0", "1"],
+        ["01/08 - 02/11", "1", "50.00%", "0", "$0.00", "", "0.0", "", "0", "0"],
+        ["01/08 - 02/11", "1", "50.00%", "1", "$80.00", "$80.00", "1.0", "0.00%", "1", "1"]]
+
+
 def test_metrics_only_enabled_kpis_and_invariants(spark, golden):
     m = measure_jobs.campaign_metrics(spark, golden, campaign="golden").toPandas()
     assert set(m["kpi"]) == set(KPI_SWITCHES) | {"ordered_2nd_box", "ordered_ds_2402"}
