@@ -10,6 +10,7 @@ like running text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -20,11 +21,11 @@ from pyspark.sql import functions as F
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never running text.
-SKIPPED = frozenset("""script style noscript template head title nav header footer aside form button select
+SKIPPED = frozenset("""script style noscript template head title nav header footer aside button select
     textarea iframe object svg canvas audio video dialog menu""".split())
 # Elements that start a new block of text.
 BLOCKS = frozenset("""address article blockquote body br caption center dd details div dl dt fieldset figcaption
-    figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+    figure form h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 # Start tags that end an open paragraph, and those that end an open element of their own kind.
 CLOSE_P = BLOCKS - {"br", "html", "body", "caption", "tbody", "td", "tfoot", "th", "thead", "tr"}
 CLOSE_SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -57,6 +58,7 @@ class Element:
 def parse(page: str) -> Element:
     """The element tree of a page, however badly its tags nest."""
     root = at = Element("html", None)
+    opened: Counter[str] = Counter()
     end = 0
     while tag := TAG.search(page, end):
         if tag.start() > end:
@@ -67,14 +69,14 @@ def parse(page: str) -> Element:
             continue
         name = name.lower()
         if tag["close"]:
-            at = leave(at, {name})
+            at = leave(at, opened, {name})
             continue
         if name not in IN_HEAD:
-            at = leave(at, {"head"}, ("noscript", "template"))
+            at = leave(at, opened, {"head"}, ("noscript", "template"))
         if name in CLOSE_P:
-            at = leave(at, {"p"}, ("table", "td", "th", "button", "object"))
+            at = leave(at, opened, {"p"}, ("table", "td", "th", "button", "object"))
         if name in CLOSE_SAME:
-            at = leave(at, CLOSE_SAME[name], ("ul", "ol", "dl", "table", "select"))
+            at = leave(at, opened, CLOSE_SAME[name], ("ul", "ol", "dl", "table", "select"))
         if name in ("html", "body") and at is root:
             continue
         hidden, marks = surrounds(name, tag["attributes"])
@@ -85,6 +87,7 @@ def parse(page: str) -> Element:
             end = closed.end() if closed else len(page)
         elif name not in VOID:
             at = new
+            opened[name] += 1
     at.children.append(unescape(page[end:]))
     drop_surroundings(root)
     return root
@@ -93,7 +96,8 @@ def parse(page: str) -> Element:
 def surrounds(name: str, attributes: str) -> tuple[bool, str]:
     """Whether an element's attributes hide it, and those of its classes, id
     and role that mark what is no part of an article."""
-    marks = []
+    # A form can be a search box, or hold the whole page.
+    marks = ["form"] if name == "form" else []
     if attributes and name not in ("article", "main"):
         for m in ATTRIBUTE.finditer(attributes):
             key, value = m[1].lower(), m[2] or m[3] or m[4] or ""
@@ -152,15 +156,20 @@ def drop_surroundings(root: Element) -> None:
         todo += [c for c in reversed(node.children) if isinstance(c, Element) and id(c) in held]
 
 
-def leave(at: Element, names: set[str], within: tuple[str, ...] = ()) -> Element:
+def leave(at: Element, opened: Counter[str], names: set[str], within: tuple[str, ...] = ()) -> Element:
     """Where the page goes on after closing the nearest open element of these
-    names, unless one of ``within`` is nearer."""
-    node = at
-    while node.parent and node.name not in names:
+    names, unless one of ``within`` is nearer.  ``opened`` counts the open
+    elements by name, so that nothing is searched for in vain."""
+    if not any(opened[name] for name in names):
+        return at
+    node, left = at, []
+    while node.name not in names:
         if node.name in within:
             return at
+        left.append(node.name)
         node = node.parent
-    return node.parent or at
+    opened.subtract([*left, node.name])
+    return node.parent
 
 
 def blocks(node: Element) -> list[str]:
