@@ -68,13 +68,21 @@ def targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float
         F.col("level") * F.col("weight"), F.col("cap"))).alias("target"))
 
 
+def row_of_document(doc_id: Column, source: Column, text: Column) -> Column:
+    """Tells rows with the same doc_id apart, by a number from 1; rows that
+    agree in all three can take each other's."""
+    return F.row_number().over(Window.partitionBy(doc_id).orderBy(source, text))
+
+
 def sized(documents: DataFrame) -> DataFrame:
-    """``doc_id, source, size`` with the number of words; null has none."""
-    return documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    """``doc_id, nth, source, size`` with the number of words; null has none."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    rows = documents.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("text_hash"))
+    return rows.select("doc_id", row_of_document(F.col("doc_id"), F.col("source"), F.col("text_hash")).alias("nth"), "source", "size")
 
 
 def placed(sizes: DataFrame) -> DataFrame:
-    """Each document's first word in its source's stream: ``sizes (doc_id,
+    """Each document's first word in its source's stream: ``sizes (doc_id, nth,
     source, size)`` with a column ``first``.  Documents follow each other by
     part and then doc_id."""
     dealt = sizes.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
@@ -82,22 +90,22 @@ def placed(sizes: DataFrame) -> DataFrame:
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(F.col("source").alias("s"), F.col("part").alias("p"),
                          F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start"))
-    within = Window.partitionBy("source", "part").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "part").orderBy("doc_id", "nth").rowsBetween(Window.unboundedPreceding, -1)
     own = dealt.withColumn("inner", F.coalesce(F.sum("size").over(within), F.lit(0)))
     return (own.join(parts, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
-            .select("doc_id", "source", "size", (F.col("start") + F.col("inner")).alias("first")))
+            .select("doc_id", "nth", "source", "size", (F.col("start") + F.col("inner")).alias("first")))
 
 
 def blocks(documents: DataFrame, words: int = BLOCK_WORDS) -> DataFrame:
-    """What each block holds: ``source, block, doc_id, start, words``, of
-    ``documents (doc_id, source, size, first)``; ``start`` counts the
+    """What each block holds: ``source, block, doc_id, nth, start, words``, of
+    ``documents (doc_id, nth, source, size, first)``; ``start`` counts the
     document's words from 0."""
     first, size = F.col("first"), F.col("size")
     numbers = F.sequence(F.floor(first / words), F.floor((first + size - 1) / words))
-    cut = documents.where(size > 0).select("source", "doc_id", "first", "size", F.explode(numbers).alias("block"))
+    cut = documents.where(size > 0).select("source", "doc_id", "nth", "first", "size", F.explode(numbers).alias("block"))
     start = F.greatest(F.col("block") * words - first, F.lit(0))
     end = F.least((F.col("block") + 1) * words - first, size)
-    return cut.select("source", "block", "doc_id", start.alias("start"), (end - start).alias("words"))
+    return cut.select("source", "block", "doc_id", "nth", start.alias("start"), (end - start).alias("words"))
 
 
 def draws(wanted: DataFrame, words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 0) -> DataFrame:
@@ -128,11 +136,11 @@ def draws(wanted: DataFrame, words: int = BLOCK_WORDS, shard_blocks: int = SHARD
 
 
 def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, words: int = BLOCK_WORDS,
-        seed: int = 0) -> tuple[DataFrame, DataFrame, DataFrame]:
+        shard_blocks: int = SHARD_BLOCKS, seed: int = 0) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The mix of ``documents (doc_id, source, text)`` as ``(pieces, sizes,
     wanted)``.
 
-    ``pieces`` has ``shard, slot, source, pass, block, doc_id, start, words``:
+    ``pieces`` has ``shard, slot, source, pass, block, doc_id, nth, start, words``:
     so many words of a document, from ``start``, stand in a slot of a shard.
     ``sizes`` has each document's words, ``wanted`` each source's target.
     Texts without words, and null, are in no piece; null is a source like any
@@ -143,18 +151,25 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, words: int =
     wanted = materialize(targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights), "mix-targets")
     held = blocks(placed(sizes), words).withColumnsRenamed({"source": "s", "block": "b"})
     # Spark takes the slots for as few as the sources they are made from, and would broadcast them.
-    pieces = draws(wanted, words, seed=seed).hint("merge").join(held, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
+    pieces = draws(wanted, words, shard_blocks, seed).hint("merge").join(held, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
     return pieces.drop("s", "b"), sizes, wanted
 
 
-def taken_words(documents: DataFrame) -> DataFrame:
+def taken_words(documents: DataFrame, shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
     """How much of each document the mix takes, repeats counted, beside its
-    source's size and target."""
-    pieces, sizes, wanted = mix(documents)
-    taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    source's size and target.
+
+    ``shards`` tells which output shards, of ``shard_blocks`` blocks each, drew
+    the words: an array of (shard, words), one for each block drawn, by shard.
+    """
+    pieces, sizes, wanted = mix(documents, shard_blocks=shard_blocks)
+    taken = pieces.groupBy(F.col("doc_id").alias("d"), F.col("nth").alias("n")).agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("shard", "words"))).alias("shards"))
     wanted = wanted.withColumnRenamed("source", "s")
-    return (sizes.join(taken, "doc_id", "left").join(wanted, F.col("source").eqNullSafe(F.col("s")))
-            .select("doc_id", "size", F.col("source_size"), "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+    return (sizes.join(taken, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("nth") == F.col("n")), "left")
+            .join(wanted, F.col("source").eqNullSafe(F.col("s")))
+            .select("doc_id", "size", F.col("source_size"), "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+                    F.coalesce("shards", F.array()).alias("shards")))
 
 
 def mixed_texts(documents: DataFrame) -> DataFrame:
@@ -166,13 +181,19 @@ def mixed_texts(documents: DataFrame) -> DataFrame:
     and after them; a document that a pass takes whole keeps its text as it was.
     """
     pieces, sizes, _ = mix(documents)
-    taken = pieces.groupBy("doc_id", "pass").agg(F.sort_array(F.collect_list(F.struct("start", (F.col("start") + F.col("words")).alias("end")))).alias("taken"))
+    taken = pieces.groupBy("doc_id", "nth", "pass").agg(F.sort_array(F.collect_list(F.struct("start", (F.col("start") + F.col("words")).alias("end")))).alias("taken"))
     # Where a piece doesn't follow the one before it, a passage ends and another starts.
     starts = F.filter("taken", lambda p, i: F.coalesce(F.get("taken", i - 1)["end"] != p["start"], F.lit(True)))
     ends = F.filter("taken", lambda p, i: F.coalesce(F.get("taken", i + 1)["start"] != p["end"], F.lit(True)))
-    runs = (taken.select("doc_id", F.arrays_zip(starts["start"].alias("start"), ends["end"].alias("end")).alias("runs"))
-            .join(sizes.select("doc_id", "size"), "doc_id").select(F.col("doc_id").alias("d"), "runs", "size"))
-    found = documents.select(F.struct("*").alias("document")).join(runs, F.col("document.doc_id") == F.col("d"))
+    runs = taken.select(F.col("doc_id").alias("d"), F.col("nth").alias("n"),
+                        F.arrays_zip(starts["start"].alias("start"), ends["end"].alias("end")).alias("runs"))
+    runs = (sizes.join(runs, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("nth") == F.col("n")))
+            .select("d", "n", "runs", "size"))
+    document = F.struct("*").alias("document")
+    rows = documents.select(document).withColumn("nth", row_of_document(
+        F.col("document.doc_id"), F.col("document.source"), F.xxhash64("document.text")))
+    # Rows are numbered where their doc_id is, and joined there: the difference keeps the number out of the join's keys.
+    found = rows.join(runs, F.col("document.doc_id").eqNullSafe(F.col("d")) & (F.col("nth") - F.col("n") == 0))
     own = F.regexp_extract_all("document.text", F.lit(f"({SPACE}*{WORD}{SPACE}*)"))
     cut = lambda words: F.transform("runs", lambda r: F.array_join(
         F.slice(words, r["start"].cast("int") + 1, (r["end"] - r["start"]).cast("int")), ""))

@@ -18,8 +18,10 @@ def secrets_by_document(spark: SparkSession, root: str) -> DataFrame:
 
 
 def words_mixed(spark: SparkSession, root: str) -> DataFrame:
-    """Words that a mix of all sources takes of each document."""
-    return mixing.taken_words(read_table(spark, root, "documents"))
+    """Words that a mix of all sources takes of each document, and for which
+    output shards (``shard:words`` for each block drawn)."""
+    drawn = F.transform("shards", lambda s: F.concat_ws(":", s["shard"], s["words"]))
+    return mixing.taken_words(read_table(spark, root, "documents")).withColumn("shards", F.array_join(drawn, ","))
 
 
 def without_recurring_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -58,5 +58,31 @@ def test_passages_stand_in_their_documents_as_they_are(spark):
     assert not {(d, at + n) for d, at, n in edges} & {(d, at) for d, at, _ in edges}
 
 
+def test_shards_draw_each_source_by_its_target(spark):
+    # made-up texts: 300 blocks of a and 600 of b, dealt to shards of 100 blocks
+    rows = [(i, "w " * 640, "a" if i % 2 else "b") for i in range(90)]
+    got = mixing.taken_words(spark.createDataFrame(rows, "doc_id long, text string, source string"), shard_blocks=100).collect()
+    assert all(sum(s["words"] for s in r["shards"]) == r["taken"] for r in got)
+    drawn = {}
+    for r in got:
+        for s in r["shards"]:
+            blocks = drawn.setdefault(s["shard"], {"a": 0, "b": 0})
+            blocks["a" if r["doc_id"] % 2 else "b"] += s["words"] / 64
+    assert sorted(drawn) == list(range(9)) and all(sum(d.values()) == 100 for d in drawn.values())
+    shares = [d["a"] for d in drawn.values()]
+    assert sum(shares) == 300 and len(set(shares)) > 1 and all(15 <= s <= 52 for s in shares)
+
+
+def test_repeated_rows_are_taken_as_rows_of_their_own(spark):
+    # made-up rows: one repeats, one doc_id has two texts, two have none
+    rows = [(1, "w " * 500, "a"), (1, "w " * 500, "a"), (2, "x " * 300, "a"), (2, "y " * 200, "b"), (None, "z " * 100, "b"), (None, "v " * 100, "b")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.taken_words(documents).collect()
+    assert sorted(r["size"] for r in got) == [100, 100, 200, 300, 500, 500]
+    assert all(r["taken"] <= 3 * r["size"] for r in got)
+    words = sum(len(r["text"].split()) for r in mixing.mixed_texts(documents).collect())
+    assert words == sum(r["taken"] for r in got) and abs(words - 1700) <= 2 * mixing.BLOCK_WORDS
+
+
 def test_empty_table(spark):
     assert mixing.taken_words(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
