@@ -26,17 +26,19 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Character classes, narrowest first: pattern, and the least entropy in bits
-# a character that a window of WINDOW characters must reach.  Classes of one
-# alphabet without digits (words, in either case) are never random enough.
+# a character that some window of WINDOW characters must reach.  Nine in ten
+# random tokens of 24 characters reach it; of letters in one case, which long
+# words come close to, nine in ten of 36.  Numbers, and words joined by
+# separators or capitals, are never random enough.
 WINDOW = 20
 CLASSES = ((re.compile(r"[0-9]+"), math.inf), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 2.9),
-           (re.compile(r"[a-z_=-]+|[A-Z_=-]+|[A-Z]?[a-z_=-]+"), math.inf), (re.compile(r"[A-Za-z/_=+-]+"), 4.1),
-           (re.compile(r"[a-z0-9_=-]+|[A-Z0-9_=-]+"), 3.7), (re.compile(r".+"), 3.8))
+           (re.compile(r"[A-Z]?[a-z]+|[A-Z]+"), 3.68), (re.compile(r"[A-Z]?[a-z_=-]+|[A-Z_=-]+"), math.inf),
+           (re.compile(r"[A-Z]?[a-z]{2,}([A-Z][a-z]{2,}|[/_=+-][A-Z]?[a-z]+)+"), math.inf),
+           (re.compile(r"[A-Za-z/_=+-]+"), 3.78), (re.compile(r"[a-z0-9_=-]+|[A-Z0-9_=-]+"), 3.7), (re.compile(r".+"), 3.8))
 # Random-looking tokens that are no secrets: UUIDs, dated file names and
-# paths, documentation placeholders, the alphabet spelled out.  Letters match
-# in either case.
-ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r".*(example|placeholder|dummy|x{6}).*",
-           r".*(abcdefgh|123456789).*", r"/?[a-z0-9_-]{1,15}(/[a-z0-9_-]{1,15}){2,}/?")
+# paths, documentation placeholders, the alphabet spelled out.
+ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"(?i:.*(example|placeholder|dummy|x{6}).*)",
+           r"(?i:.*(abcdefgh|123456789).*)", r"/?[a-z0-9_-]{1,15}(/[a-z0-9_-]{1,15}){2,}/?")
 _GAIN = [0.0, 0.0] + [n * math.log2(n) - (n - 1) * math.log2(n - 1) for n in range(2, WINDOW + 2)]
 
 
@@ -92,7 +94,7 @@ def scan(documents: DataFrame, allow: tuple[str, ...] = ALLOWED) -> DataFrame:
     patterns = "|".join(f"(?:{p})" for p in allow) or r"(?!)"
 
     def spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        allowed = re.compile(patterns, re.IGNORECASE)
+        allowed = re.compile(patterns)
         for rows in batches:
             found = [find_secrets(text, allowed) if text else [] for text in rows["text"]]
             yield pd.DataFrame({"doc_id": rows["doc_id"], "secrets": [
