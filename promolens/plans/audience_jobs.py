@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from promolens.operators import daily_facts as facts
 from promolens.operators import features as feat
 from promolens.operators import measure as m
+from promolens.operators import sends
 from promolens.operators.contacts import response_by_contacts
 from promolens.operators.lapsed import draw_groups, lapsed_members, reactivation_by_inactivity
 from promolens.operators.periods import PeriodSet
@@ -105,3 +106,30 @@ def campaign_contact_fatigue(spark: SparkSession, root: str, as_of: dt.date = DE
     cases = run.labelled.where("promo_period = 'promo_period'").join(written, ["campaign", "target_name"])
     contacts = run.spine.select("campaign", "target_name", "user_id").join(written.where("contacted"), ["campaign", "target_name"])
     return response_by_contacts(cases, contacts, {s.campaign: s.start_date for s in run.settings})
+
+
+def _recipients_with_orders(wh: Warehouse) -> DataFrame:
+    return sends.with_orders(sends.recipients(wh.message_sends), wh.box_order_times, wh.order_boxes)
+
+
+def campaign_order_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How soon recipients order after a campaign's first message to them, per target."""
+    return sends.order_delay(_recipients_with_orders(Warehouse(spark, root)))
+
+
+def message_to_order_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Recipients of each target from message to website visit, checkout and
+    order, to see where they are lost."""
+    wh = Warehouse(spark, root)
+    return sends.funnel(_recipients_with_orders(wh), wh.web_track_events)
+
+
+def audit_campaign_sends(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Members for whom the messages really sent differ from the test design;
+    they blur the comparison of test and control."""
+    wh = Warehouse(spark, root)
+    settings = load_settings(wh.campaign_files, as_of)
+    design = m.matrix_frame(spark, settings.values()).select(
+        "campaign", "target_name", F.col("creative_template_name").isNotNull().alias("to_write")).distinct()
+    members = materialize(_members(spark, wh, settings, list(settings)).join(design, ["campaign", "target_name"]), "designed-members")
+    return sends.audit(members, sends.recipients(wh.message_sends))

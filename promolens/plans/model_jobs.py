@@ -96,6 +96,6 @@ def uplift_by_user(spark: SparkSession, root: str, campaign: str = DEFAULT_CAMPA
     p_c, _ = md.fit_and_score(ctrl, x)
     t = p_t.select("target_name", "user_id", F.col("score").alias("p_treated"))
     c = p_c.select("target_name", "user_id", F.col("score").alias("p_control"))
-    return (members.join(t, ["target_name", "user_id"]).join(c, ["target_name", "user_id"])
+    return (x.join(t, ["target_name", "user_id"]).join(c, ["target_name", "user_id"])
             .select("target_name", "user_id", "test_group", "responder", "p_treated", "p_control",
                     (F.col("p_treated") - F.col("p_control")).alias("uplift")))
