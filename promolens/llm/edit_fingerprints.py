@@ -127,10 +127,15 @@ def band_keys(fingerprint: str | Column) -> Column:
                      for i in range(SLOTS // BAND_SLOTS)])
 
 
-def near_texts(queries: DataFrame, texts: DataFrame, least: float = 0.5) -> DataFrame:
+def near_texts(queries: DataFrame, texts: DataFrame, least: float = 0.8) -> DataFrame:
     """Pairs of fingerprints ``(query, found, likeness)`` that share a band
     and reach ``least``.
 
+    Of pairs with a likeness of 0.8, the bands bring more than nine in ten
+    together, and nearly all of those above 0.9; below, they find ever fewer (half at
+    0.67).  Shorter bands would find those too, but also be shared by many
+    unrelated texts, as common letters fill most slots.
+
     Both inputs have a column ``fingerprint``; rows with equal ones are
     alike, so only distinct fingerprints are compared, and a group of copies
     costs as much as one text.  Texts without content match nothing.
