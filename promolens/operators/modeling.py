@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from promolens.functions.dates import local_date, ts_literal
 from promolens.operators import features as feat
 from promolens.operators.periods import PeriodSet
+from promolens.session import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +85,18 @@ def _pipeline() -> Pipeline:
     ])
 
 
+def _fit(train: DataFrame) -> PipelineModel:
+    """The model fitted on ``train``, stored and read back.
+
+    A model fresh from its fit holds a training summary, and that the whole
+    session.  Scoring sends the model to the tasks, which fails once the
+    session holds an ``Observation``.  A stored model has no summary.
+    """
+    path = scratch_path(train.sparkSession, "model")
+    _pipeline().fit(train).save(path)
+    return PipelineModel.load(path)
+
+
 def fit_and_score(train: DataFrame, score: DataFrame, holdout: DataFrame | None = None,
                   label: str = "label") -> tuple[DataFrame, float | None]:
     """Fit on ``train`` (``label`` 0/1 plus features), score ``score``; the
@@ -94,7 +107,7 @@ def fit_and_score(train: DataFrame, score: DataFrame, holdout: DataFrame | None
     if classes < 2:
         const = train.agg(F.avg("label")).collect()[0][0] or 0.0
         return score.withColumn("score", F.lit(float(const))), None
-    model = _pipeline().fit(train)
+    model = _fit(train)
     scored = model.transform(score).withColumn("score", vector_to_array("probability")[1])
     auc = None
     if holdout is not None:
