@@ -2,6 +2,9 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from promolens.operators import modeling as md
+from promolens.plans import model_jobs
+
+from builders import d, money, ts, write_tables
 
 
 def observe(spark):
@@ -16,3 +19,17 @@ def test_scores_in_a_session_that_has_counted_rows_on_the_way(spark):
     scores = {r["id"]: r["score"] for r in scored.collect()}
     assert len(scores) == 40 and auc == 1.0
     assert all((score > 0.5) == (i % 2 == 1) for i, score in scores.items())
+
+
+def test_churn_is_scored_in_a_session_that_has_counted_rows_on_the_way(spark, tmp_path):
+    observe(spark)
+    # of 40 active users, one third cancels in the window learned from and comes back, another in the scored one
+    joined = [(u, u, ts("2023-06-01 12:00:00"), 0) for u in range(40)]
+    left = ([(100 + u, u, ts("2024-02-10 12:00:00"), 2) for u in range(0, 40, 3)]
+            + [(200 + u, u, ts("2024-03-01 12:00:00"), 1) for u in range(0, 40, 3)]
+            + [(300 + u, u, ts("2024-04-20 12:00:00"), 2) for u in range(1, 40, 3)])
+    boxes = [(u, u, d("2024-01-05"), "2401", "normal", "shipped", 1, money(50), 0) for u in range(0, 40, 3)]
+    root = write_tables(spark, str(tmp_path), {"membership_changes": joined + left, "order_boxes": boxes})
+    scored = {r["user_id"]: r for r in model_jobs.churn_propensity(spark, root).collect()}
+    assert set(scored) == set(range(40)) and all(r["churned"] == (u % 3 == 1) for u, r in scored.items())
+    assert all(0 < r["score"] < 1 for r in scored.values())
