@@ -4,6 +4,7 @@ balance checks."""
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import json
 import logging
@@ -29,8 +30,12 @@ DEFAULT_CAMPAIGN = "new_cust_welcome"
 
 
 def report_long(spark: SparkSession, run) -> DataFrame:
-    metrics = metrics_table(spark, run)
-    return rep.report_cells(metrics, run.rollup, run.labelled)
+    """The report cells of a measurement run.  KPIs, segment sizes and response
+    rates all need the labelled members, so those are stored: their features are
+    computed once."""
+    labelled = materialize(run.labelled, "labelled")
+    run = dataclasses.replace(run, labelled=labelled, rollup=materialize(m.segment_rollup(labelled, run.matrix, run.plan), "rollup"))
+    return rep.report_cells(metrics_table(spark, run), run.rollup, run.labelled)
 
 
 def write_reports(cells: DataFrame, settings, folder: str) -> dict[str, str]:

@@ -10,6 +10,8 @@ import csv
 import pytest
 
 from promolens.plans import measure_jobs, report_jobs
+from promolens.plans.measure import measure
+from promolens.sources.tables import Warehouse
 from promolens.spec import KPI_SWITCHES
 
 from builders import d, file_rows, money, template_lines, ts, write_tables
@@ -114,3 +116,10 @@ def test_metrics_only_enabled_kpis_and_invariants(spark, golden):
     sizes = measure_jobs.segment_rollup(spark, golden, campaign="golden").toPandas()
     per = sizes.groupby(["target_name", "responder"])["total_segment_size"].nunique()
     assert (per == 1).all()
+
+
+def test_report_cells_read_no_facts_again(spark, golden):
+    run = measure(spark, Warehouse(spark, golden), ["golden"])
+    read = lambda df: {part for file in df.inputFiles() for part in file.split("/") if part.endswith(".parquet") and not part.startswith("part-")}
+    assert "order_boxes.parquet" in read(run.labelled)
+    assert not read(report_jobs.report_long(spark, run))
