@@ -27,6 +27,8 @@ LEAST_DOCUMENTS_LONG = 2
 # than their first words in common are no copies of one another.
 LEAST_CONSTANT = 0.6
 ANY = "<*>"
+# The bitmap that finds lines has 2 ** MARKS bits.
+MARKS = 27
 
 
 def tokens(line: Column | str) -> Column:
@@ -35,14 +37,14 @@ def tokens(line: Column | str) -> Column:
 
 
 def lines(documents: DataFrame) -> DataFrame:
-    """``doc_id, nth, line, id, leaf, long`` of each line with enough tokens; ``id`` is
-    the line's hash.  Tokens with a digit count as variable already on the way
-    to the leaf."""
+    """``doc_id, nth, id, leaf, count`` of each line with enough tokens; ``id`` is
+    the line's hash, ``count`` its number of tokens.  Tokens with a digit count as
+    variable already on the way to the leaf."""
     split = documents.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("nth", "line")).withColumn("tokens", tokens("line"))
     masked = F.transform(F.slice("tokens", 1, LEADING), lambda t: F.when(t.rlike("[0-9]"), F.lit(ANY)).otherwise(t))
     count = F.size("tokens")
-    return split.select("doc_id", "nth", "line", F.xxhash64("line").alias("id"), F.xxhash64(count, masked).alias("leaf"),
-                        (count >= LONG_TOKENS).alias("long"), count.alias("count")).where(F.col("count") >= LEAST_TOKENS).drop("count")
+    return split.select("doc_id", "nth", F.xxhash64("line").alias("id"), F.xxhash64(count, masked).alias("leaf"),
+                        count.alias("count")).where(F.col("count") >= LEAST_TOKENS)
 
 
 def in_documents(rows: DataFrame, *key: str) -> DataFrame:
@@ -50,27 +52,41 @@ def in_documents(rows: DataFrame, *key: str) -> DataFrame:
     return rows.select(*key, "doc_id").distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("documents"))
 
 
+def marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose ``id`` is in ``wanted``, and a few others.
+
+    A bitmap of at most 16 MB goes to every task, so that the other lines are
+    left where they are read.  The more ids are wanted, the more others pass:
+    a join must follow."""
+    place = F.shiftrightunsigned("id", 64 - MARKS) + 1
+    marks = wanted.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    at = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return (lines.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("bucket"))
+            .where(F.getbit(byte, at.bitwiseAND(7)) == 1).select(*lines.columns))
+
+
 def templates(known: DataFrame) -> DataFrame:
-    """``leaf, id, least, template`` of each distinct line of ``known (leaf, id, long,
+    """``id, least, template`` of each distinct line of ``known (leaf, id, count,
     line, documents)``, if constants make up enough of it; the template is a hash.
     Constants recur in ``least`` documents; a long line has a template for either
     number, so that a few equal fields don't part it from the lines it recurs
-    with."""
-    own = materialize(known.select("leaf", "id", "long", "documents", F.posexplode(tokens("line")).alias("at", "token"))
-                      .withColumn("token", F.xxhash64("token")), "template-tokens")
-    held = own.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("times"))
+    with.  A field is the hash of a token, its place and its leaf, and lines of a leaf
+    have equally many tokens, so a line's constant fields tell its template."""
+    own = materialize(known.select("leaf", "id", "count", "documents", F.posexplode(tokens("line")).alias("at", "token"))
+                      .select("id", "count", "documents", F.xxhash64("leaf", "at", "token").alias("field")), "template-tokens")
+    held = own.groupBy("field").agg(F.sum("documents").alias("times")).where(F.col("times") >= LEAST_DOCUMENTS_LONG)
 
     def fields(least: int) -> list[Column]:
         constant = F.col("times") >= least
-        return [F.count_if(constant).alias(f"constant_{least}"), F.bit_xor(F.xxhash64("at", F.when(constant, F.col("token")))).alias(f"template_{least}")]
+        return [F.count_if(constant).alias(f"constant_{least}"), F.bit_xor(F.when(constant, F.col("field"))).alias(f"template_{least}")]
 
-    whole = own.join(held, ["leaf", "at", "token"]).groupBy("leaf", "id", "long").agg(
-        F.count(F.lit(1)).alias("count"), *fields(LEAST_DOCUMENTS), *fields(LEAST_DOCUMENTS_LONG))
+    whole = own.join(held, "field").groupBy("id", "count").agg(*fields(LEAST_DOCUMENTS), *fields(LEAST_DOCUMENTS_LONG))
     own_template = lambda least, when: F.when(
         when & (F.col(f"constant_{least}") >= LEAST_CONSTANT * F.col("count")),
         F.struct(F.lit(least).alias("least"), F.col(f"template_{least}").alias("template")))
-    return whole.select("leaf", "id", F.inline(F.array_compact(F.array(
-        own_template(LEAST_DOCUMENTS, F.lit(True)), own_template(LEAST_DOCUMENTS_LONG, F.col("long"))))))
+    return whole.select("id", F.inline(F.array_compact(F.array(
+        own_template(LEAST_DOCUMENTS, F.lit(True)), own_template(LEAST_DOCUMENTS_LONG, F.col("count") >= LONG_TOKENS)))))
 
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
@@ -78,17 +94,17 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
 
     Templates are found per distinct line.  A leaf with a single one needs none:
     the line is its own template.  So only lines that differ from others in
-    their leaf are taken apart."""
-    every = lines(documents)
-    stood = materialize(every.select("doc_id", "nth", "id", "leaf", "long"), "template-lines")
-    known = materialize(in_documents(stood, "leaf", "id", "long"), "distinct-lines")
-    least = F.when(F.col("long"), LEAST_DOCUMENTS_LONG).otherwise(LEAST_DOCUMENTS)
-    leaves = (in_documents(stood, "leaf", "long").where(F.col("documents") >= least).select("leaf")
+    their leaf are taken apart, and only their texts leave their documents."""
+    stood = materialize(lines(documents), "template-lines")
+    known = materialize(in_documents(stood, "leaf", "id", "count"), "distinct-lines")
+    least = F.when(F.col("count") >= LONG_TOKENS, LEAST_DOCUMENTS_LONG).otherwise(LEAST_DOCUMENTS)
+    leaves = (in_documents(stood, "leaf", "count").where(F.col("documents") >= least).select("leaf")
               .join(known.groupBy("leaf").agg(F.count(F.lit(1)).alias("lines")), "leaf"))
-    leaves = materialize(leaves, "template-leaves")
-    alone = known.join(leaves.where("lines = 1"), "leaf", "left_semi").select("leaf", "id")
-    several = every.join(leaves.where("lines > 1"), "leaf", "left_semi").select("leaf", "id", "line").dropDuplicates(["leaf", "id"])
-    found = materialize(templates(several.join(known, ["leaf", "id"])), "line-templates")
+    told = materialize(known.join(leaves, "leaf").select("leaf", "id", "count", "documents", "lines"), "lines-of-leaves")
+    alone, several = told.where("lines = 1").select("leaf", "id"), told.where("lines > 1").drop("lines")
+    texts = documents.select(F.explode(F.split("text", "\n")).alias("line")).select(F.xxhash64("line").alias("id"), "line")
+    found = templates(marked(texts, several).distinct().join(several, "id"))
+    found = materialize(found.join(several.select("leaf", "id"), "id"), "line-templates")
     key = ["leaf", "least", "template"]
     common = in_documents(stood.select("doc_id", "leaf", "id").join(found, ["leaf", "id"]), *key).where(F.col("documents") >= F.col("least"))
     alike = found.join(common, key, "left_semi").select("leaf", "id")
